@@ -1,0 +1 @@
+SELECT * FROM lap_best

@@ -1,0 +1 @@
+SELECT * FROM best_lap_rows

@@ -1,0 +1,2 @@
+SELECT position, count(*) AS occurrences FROM race_result
+WHERE position IS NOT NULL AND position NOT BETWEEN 1 AND 20 GROUP BY position

@@ -1,0 +1,6 @@
+SELECT 'fastest_lap' AS model, 'speed' AS column_name, count(*) FILTER (WHERE speed < 0) AS failures FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'st_speed', count(*) FILTER (WHERE st_speed < 0) FROM laps_data
+UNION ALL SELECT 'laps_data', 'lap_duration', count(*) FILTER (WHERE lap_duration < 0) FROM laps_data
+UNION ALL SELECT 'laps_data', 'lap_number', count(*) FILTER (WHERE lap_number < 0) FROM laps_data
+UNION ALL SELECT 'weather_data', 'wind_speed', count(*) FILTER (WHERE wind_speed < 0) FROM weather_info
+UNION ALL SELECT 'weather_data', 'wind_direction', count(*) FILTER (WHERE wind_direction < 0) FROM weather_info

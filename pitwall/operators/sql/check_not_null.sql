@@ -1,0 +1,6 @@
+SELECT 'dim_driver' AS model, 'driver_number' AS column_name, count(*) FILTER (WHERE driver_number IS NULL) AS failures FROM dim_driver
+UNION ALL SELECT 'dim_session', 'session_key', count(*) FILTER (WHERE session_key IS NULL) FROM session_info
+UNION ALL SELECT 'fastest_lap', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'lap_number', count(*) FILTER (WHERE lap_number IS NULL) FROM laps_data
+UNION ALL SELECT 'laps_data', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM laps_data
+UNION ALL SELECT 'race_result', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM race_result

@@ -1,0 +1,12 @@
+SELECT 'fastest_lap' AS model, 'driver_number' AS column_name, 'dim_driver.driver_number' AS parent,
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) AS failures FROM fastest_lap
+UNION ALL SELECT 'fastest_lap', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'driver_number', 'dim_driver.driver_number',
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) FROM laps_data
+UNION ALL SELECT 'laps_data', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM laps_data
+UNION ALL SELECT 'race_result', 'driver_number', 'dim_driver.driver_number',
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) FROM race_result
+UNION ALL SELECT 'race_result', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM race_result

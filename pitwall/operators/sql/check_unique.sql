@@ -1,0 +1,8 @@
+SELECT 'dim_driver' AS model, 'driver_number' AS column_name, CAST(driver_number AS VARCHAR) AS value, count(*) AS occurrences
+FROM dim_driver WHERE driver_number IS NOT NULL GROUP BY driver_number HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_meeting', 'meeting_key', CAST(meeting_key AS VARCHAR), count(*)
+FROM dim_meeting WHERE meeting_key IS NOT NULL GROUP BY meeting_key HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_session', 'session_key', CAST(session_key AS VARCHAR), count(*)
+FROM session_info WHERE session_key IS NOT NULL GROUP BY session_key HAVING count(*) > 1

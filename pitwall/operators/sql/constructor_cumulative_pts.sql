@@ -1,0 +1 @@
+SELECT * FROM constructor_cumulative_pts

@@ -1,0 +1 @@
+SELECT rank, total_points, team_name FROM constructor_standings WHERE season = 2026 ORDER BY total_points DESC

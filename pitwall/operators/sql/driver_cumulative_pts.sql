@@ -1,0 +1 @@
+SELECT * FROM driver_cumulative_pts

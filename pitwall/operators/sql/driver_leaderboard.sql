@@ -1,0 +1 @@
+SELECT rank, total_points, full_name, headshot_url, team_name, country_code FROM driver_standings WHERE season = 2026 ORDER BY rank

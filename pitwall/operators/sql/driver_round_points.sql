@@ -1,0 +1 @@
+SELECT * FROM driver_round_points

@@ -1,0 +1 @@
+SELECT * FROM fastest_lap

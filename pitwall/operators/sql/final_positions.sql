@@ -1,0 +1 @@
+SELECT * FROM final_positions

@@ -1,0 +1 @@
+SELECT * FROM latest_fastest_lap

@@ -1,0 +1 @@
+SELECT * FROM dim_meeting WHERE season = 2026

@@ -1,0 +1 @@
+SELECT * FROM latest_race_result

@@ -1,0 +1 @@
+SELECT * FROM latest_race_result WHERE round = (SELECT max(round) FROM latest_race_result)

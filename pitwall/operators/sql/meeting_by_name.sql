@@ -1,0 +1,5 @@
+SELECT round, meeting_official_name, race_date, circuit_short_name
+FROM dim_meeting
+WHERE season = 2026
+  AND meeting_name IN (SELECT meeting_name FROM meeting_info WHERE meeting_key = 1199)
+ORDER BY round LIMIT 1

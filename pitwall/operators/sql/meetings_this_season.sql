@@ -1,0 +1 @@
+SELECT * FROM dim_meeting WHERE season = (SELECT max(season) FROM dim_meeting)

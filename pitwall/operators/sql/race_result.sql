@@ -1,0 +1 @@
+SELECT * FROM race_result

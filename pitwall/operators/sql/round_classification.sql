@@ -1,0 +1 @@
+SELECT position, full_name, team_name, points FROM latest_race_result WHERE round = 1 ORDER BY position NULLS LAST

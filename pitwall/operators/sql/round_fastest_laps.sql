@@ -1,0 +1 @@
+SELECT full_name, team_name, fastest_lap_rank, lap_number, duration FROM latest_fastest_lap WHERE round = 1 ORDER BY duration

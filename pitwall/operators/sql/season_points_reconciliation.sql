@@ -1,0 +1,10 @@
+WITH dp AS (SELECT season, sum(total_points) AS v FROM driver_standings GROUP BY season),
+tp AS (SELECT season, sum(total_points) AS v FROM constructor_standings GROUP BY season),
+dr AS (SELECT season, sum(m) AS v FROM (SELECT season, full_name, max(cumulative_points) AS m FROM driver_cumulative_pts GROUP BY season, full_name) GROUP BY season),
+tr AS (SELECT season, sum(m) AS v FROM (SELECT season, team_name, max(cumulative_points) AS m FROM constructor_cumulative_pts GROUP BY season, team_name) GROUP BY season),
+s AS (SELECT season FROM dp UNION SELECT season FROM tp UNION SELECT season FROM dr UNION SELECT season FROM tr)
+SELECT s.season, CAST(dp.v AS BIGINT) AS driver_points, CAST(tp.v AS BIGINT) AS team_points,
+       CAST(dr.v AS BIGINT) AS driver_running, CAST(tr.v AS BIGINT) AS team_running,
+       coalesce(dp.v = tp.v AND tp.v = dr.v AND dr.v = tr.v, false) AS agree
+FROM s LEFT JOIN dp USING (season) LEFT JOIN tp USING (season) LEFT JOIN dr USING (season) LEFT JOIN tr USING (season)
+WHERE s.season IS NOT NULL

@@ -1,0 +1 @@
+SELECT DISTINCT session_key FROM race_sessions

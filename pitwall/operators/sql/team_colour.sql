@@ -1,0 +1 @@
+SELECT * FROM team_colour

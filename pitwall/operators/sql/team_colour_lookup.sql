@@ -1,0 +1 @@
+SELECT team_name, max(colour) AS colour FROM team_colour GROUP BY team_name

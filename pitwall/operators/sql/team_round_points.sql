@@ -1,0 +1 @@
+SELECT * FROM team_round_points
