@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import approx, ingest, models, quality, reports, summaries
+from pitwall.operators import approx, archive, ingest, models, quality, reports, summaries
 from pitwall.operators.ingest import as_date
 from pitwall.sources.tables import Feeds
 
@@ -282,3 +282,58 @@ def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     return approx.distinct_drivers_per_season(feeds.drivers_data, feeds.meeting_info)
+
+
+# -- archival provider -----------------------------------------------------
+
+def repair_json_text(spark: SparkSession, root: str) -> DataFrame:
+    return archive.repair_json_text(Feeds(spark, root).race_results)
+
+
+def clean_nan(spark: SparkSession, root: str) -> DataFrame:
+    return archive.clean_nan(Feeds(spark, root).season_schedule)
+
+
+def flatten_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return archive.flatten_drivers(Feeds(spark, root).race_results)
+
+
+def flatten_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return archive.flatten_schedule(Feeds(spark, root).season_schedule)
+
+
+def flatten_fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    return archive.flatten_fastest_laps(Feeds(spark, root).race_results)
+
+
+def flatten_results(spark: SparkSession, root: str) -> DataFrame:
+    return archive.flatten_results(Feeds(spark, root).race_results)
+
+
+def explode_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return archive.explode_seasons(Feeds(spark, root).archive_responses)
+
+
+def explode_results(spark: SparkSession, root: str) -> DataFrame:
+    return archive.explode_results(Feeds(spark, root).archive_responses)
+
+
+def schedule_with_meeting(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return archive.schedule_with_meeting(feeds.season_schedule, feeds.meeting_info)
+
+
+def race_labels(spark: SparkSession, root: str) -> DataFrame:
+    return archive.race_labels(Feeds(spark, root).season_schedule)
+
+
+def finish_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return archive.finish_seconds(Feeds(spark, root).race_results)
+
+
+def circuit_locations(spark: SparkSession, root: str) -> DataFrame:
+    return archive.circuit_locations(Feeds(spark, root).season_schedule)
+
+
+def last_completed_round(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return archive.last_completed_round(Feeds(spark, root).season_schedule, run_date(spark, as_of))
