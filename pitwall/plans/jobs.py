@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import approx, archive, ingest, models, quality, reports, summaries
 from pitwall.operators.ingest import as_date
+from pitwall.functions.columns import iso_date_part, iso_time_part
+from pitwall.sources import conform, responses
 from pitwall.sources.tables import Feeds
 
 #: The reporting date the dashboard is pinned to when no run date is given.
@@ -337,3 +339,39 @@ def circuit_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def last_completed_round(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return archive.last_completed_round(Feeds(spark, root).season_schedule, run_date(spark, as_of))
+
+
+# -- feeds and responses ---------------------------------------------------
+
+def drivers_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.drivers_from_responses(Feeds(spark, root).feed_responses)
+
+
+def weather_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.weather_from_responses(Feeds(spark, root).feed_responses)
+
+
+def session_fetch_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return responses.fetch_status(feeds.session_info, feeds.feed_responses, run_date(spark, as_of))
+
+
+def append_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The weather feed followed by the weather parsed from raw responses."""
+    feeds = Feeds(spark, root)
+    return ingest.append_batches(
+        feeds.weather_info, responses.weather_from_responses(feeds.feed_responses)
+    )
+
+
+def split_start_time(spark: SparkSession, root: str) -> DataFrame:
+    sessions = Feeds(spark, root).session_info
+    return sessions.select(
+        "session_key",
+        iso_date_part("date_start").alias("start_date"),
+        iso_time_part("date_start").alias("start_time"),
+    )
+
+
+def lowercase_columns(spark: SparkSession, root: str) -> DataFrame:
+    return conform.lowercase_columns(Feeds(spark, root).race_results)
