@@ -1,0 +1 @@
+SELECT * FROM weather_info UNION ALL SELECT * FROM weather_from_responses

@@ -1,0 +1 @@
+SELECT * FROM drivers_from_responses

@@ -1,0 +1,12 @@
+WITH rs AS (SELECT DISTINCT session_key FROM race_sessions),
+grid AS (SELECT e.endpoint, rs.session_key FROM rs, (VALUES ('drivers'), ('weather')) AS e(endpoint)),
+fr AS (SELECT DISTINCT * FROM feed_responses),
+tries AS (SELECT session_key, endpoint, count(DISTINCT request_id) AS attempts FROM fr GROUP BY ALL),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key, endpoint ORDER BY fetched_at DESC, request_id DESC) AS pick
+    FROM fr) WHERE pick = 1)
+SELECT g.endpoint, g.session_key, CAST(coalesce(t.attempts, 0) AS BIGINT) AS attempts, l.http_status, l.error,
+       coalesce(l.http_status = 200 AND l.body IS NOT NULL, false) AS ok
+FROM grid g LEFT JOIN tries t ON g.session_key = t.session_key AND g.endpoint = t.endpoint
+LEFT JOIN last l ON g.session_key = l.session_key AND g.endpoint = l.endpoint

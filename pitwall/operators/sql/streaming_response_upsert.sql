@@ -1,0 +1 @@
+SELECT * FROM weather_from_responses
