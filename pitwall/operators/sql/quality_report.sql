@@ -1,0 +1,44 @@
+SELECT *, failures = 0 AS passed FROM (
+WITH nn AS (SELECT 'dim_driver' AS model, 'driver_number' AS column_name, count(*) FILTER (WHERE driver_number IS NULL) AS failures FROM dim_driver
+UNION ALL SELECT 'dim_session', 'session_key', count(*) FILTER (WHERE session_key IS NULL) FROM session_info
+UNION ALL SELECT 'fastest_lap', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'lap_number', count(*) FILTER (WHERE lap_number IS NULL) FROM laps_data
+UNION ALL SELECT 'laps_data', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM laps_data
+UNION ALL SELECT 'race_result', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM race_result), nonneg AS (SELECT 'fastest_lap' AS model, 'speed' AS column_name, count(*) FILTER (WHERE speed < 0) AS failures FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'st_speed', count(*) FILTER (WHERE st_speed < 0) FROM laps_data
+UNION ALL SELECT 'laps_data', 'lap_duration', count(*) FILTER (WHERE lap_duration < 0) FROM laps_data
+UNION ALL SELECT 'laps_data', 'lap_number', count(*) FILTER (WHERE lap_number < 0) FROM laps_data
+UNION ALL SELECT 'weather_data', 'wind_speed', count(*) FILTER (WHERE wind_speed < 0) FROM weather_info
+UNION ALL SELECT 'weather_data', 'wind_direction', count(*) FILTER (WHERE wind_direction < 0) FROM weather_info), rel AS (SELECT 'fastest_lap' AS model, 'driver_number' AS column_name, 'dim_driver.driver_number' AS parent,
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) AS failures FROM fastest_lap
+UNION ALL SELECT 'fastest_lap', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM fastest_lap
+UNION ALL SELECT 'laps_data', 'driver_number', 'dim_driver.driver_number',
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) FROM laps_data
+UNION ALL SELECT 'laps_data', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM laps_data
+UNION ALL SELECT 'race_result', 'driver_number', 'dim_driver.driver_number',
+  count(*) FILTER (WHERE driver_number IS NOT NULL AND driver_number NOT IN (SELECT driver_number FROM dim_driver WHERE driver_number IS NOT NULL)) FROM race_result
+UNION ALL SELECT 'race_result', 'meeting_key', 'dim_meeting.meeting_key',
+  count(*) FILTER (WHERE meeting_key IS NOT NULL AND meeting_key NOT IN (SELECT meeting_key FROM dim_meeting WHERE meeting_key IS NOT NULL)) FROM race_result),
+uniq AS (
+  SELECT model, column_name, count(*) AS failures FROM (SELECT 'dim_driver' AS model, 'driver_number' AS column_name, CAST(driver_number AS VARCHAR) AS value, count(*) AS occurrences
+FROM dim_driver WHERE driver_number IS NOT NULL GROUP BY driver_number HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_meeting', 'meeting_key', CAST(meeting_key AS VARCHAR), count(*)
+FROM dim_meeting WHERE meeting_key IS NOT NULL GROUP BY meeting_key HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_session', 'session_key', CAST(session_key AS VARCHAR), count(*)
+FROM session_info WHERE session_key IS NOT NULL GROUP BY session_key HAVING count(*) > 1) GROUP BY ALL),
+uses AS (
+  SELECT * FROM (VALUES ('dim_driver', 'driver_number'), ('dim_meeting', 'meeting_key'),
+                        ('dim_session', 'session_key')) AS u(model, column_name)),
+av AS (SELECT position, count(*) AS occurrences FROM race_result
+WHERE position IS NOT NULL AND position NOT BETWEEN 1 AND 20 GROUP BY position)
+SELECT model, 'not_null' AS test, column_name, CAST(failures AS BIGINT) AS failures FROM nn
+UNION ALL SELECT model, 'non_negative', column_name, failures FROM nonneg
+UNION ALL SELECT model, 'relationships', column_name, failures FROM rel
+UNION ALL SELECT u.model, 'unique', u.column_name, coalesce(q.failures, 0)
+  FROM uses u LEFT JOIN uniq q ON u.model = q.model AND u.column_name = q.column_name
+UNION ALL SELECT 'race_result', 'accepted_values', 'position', (SELECT count(*) FROM av)
+)

@@ -18,6 +18,8 @@ from pitwall.sources import versioned
 from pitwall.sources.landing import CSV_OPTIONS
 
 INDEX_COLUMN = "idx"
+#: An empty text (the unnamed index header included) is written as an empty field.
+EXPORT_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = INDEX_COLUMN) -> DataFrame:
@@ -49,7 +51,7 @@ def export_csv(df: DataFrame, path: str, order: list[Column]) -> str:
     column first.  Returns the written version."""
     indexed = with_row_index(df, order).orderBy(INDEX_COLUMN)
     unnamed = indexed.withColumnRenamed(INDEX_COLUMN, "")
-    return versioned.write_version(unnamed, path, fmt="csv", options=CSV_OPTIONS)
+    return versioned.write_version(unnamed, path, fmt="csv", options=EXPORT_OPTIONS)
 
 
 def read_export(spark, path: str, schema: StructType, index_name: str = INDEX_COLUMN) -> DataFrame:

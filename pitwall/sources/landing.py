@@ -15,9 +15,17 @@ from pitwall.functions.columns import null_tokens_to_null
 from pitwall.sources import versioned
 from pitwall.sources.conform import conform_schema
 
-#: Writer and reader options of the landing CSV: a header row, and quotes
-#: escaped by doubling them, so texts with commas, quotes or JSON survive.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+#: Writer and reader options of the landing CSV: a header row, quotes escaped
+#: by doubling them (so texts with commas, quotes or JSON survive), and no
+#: trimming: Spark's writer would otherwise drop a name's trailing spaces.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 OVERFLOW_COLUMN = "_overflow"
 
