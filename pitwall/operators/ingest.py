@@ -73,7 +73,7 @@ def final_positions(positions: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     race_keys = sessions.filter(F.col("session_name") == F.lit(RACE_SESSION_NAME)).select(
         "session_key"
-    )
+    ).distinct()
     events = positions.join(race_keys, "session_key", "left_semi").filter(
         F.col("meeting_key").isNotNull() & F.col("position").isNotNull()
     )

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.functions.columns import iso_date_part, iso_time_part, nulls_last_key, points_for_position
 
-DIM_MEETING_COLUMNS = [
-    "meeting_name", "meeting_official_name", "location", "country_key", "country_code",
-    "country_name", "circuit_key", "circuit_short_name", "race_date", "race_time",
-    "gmt_offset", "meeting_key", "season", "meeting_code", "round",
-]
-
 LAP_KEYS = ["meeting_key", "session_key", "driver_number"]
 
 
@@ -128,7 +122,13 @@ def fastest_lap(laps: DataFrame) -> DataFrame:
 
 
 def laps_of_known_drivers(laps: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Laps whose driver number occurs in the driver feed; each lap appears once."""
-    return laps.join(drivers.select("driver_number"), "driver_number", "left_semi").select(
+    """Laps whose driver number occurs in the driver feed; each lap appears once.
+
+    The driver side is reduced to its distinct numbers first (at most a few
+    hundred), so the join broadcasts a measured-small side instead of shuffling
+    laps on a key with so few values.
+    """
+    numbers = drivers.select("driver_number").distinct()
+    return laps.join(numbers, "driver_number", "left_semi").select(
         *schemas.LAPS_DATA.fieldNames()
     )

@@ -19,6 +19,7 @@ from pitwall.operators import approx, archive, ingest, models, quality, reports,
 from pitwall.operators.ingest import as_date
 from pitwall.functions.columns import iso_date_part, iso_time_part
 from pitwall.sources import conform, responses
+from pitwall.session import shared_root
 from pitwall.sources.tables import Feeds
 
 #: The reporting date the dashboard is pinned to when no run date is given.
@@ -44,6 +45,7 @@ class Star:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.feeds = Feeds(spark, root)
 
     @cached_property
@@ -94,6 +96,18 @@ class Star:
     def points_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.race_result, self.dim_meeting, self.dim_driver
 
+    def shared_points_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The points inputs checkpointed to the shared folder, for jobs that
+        read them several times.
+
+        All three are small next to the feeds they come from (one row per
+        meeting and position, per meeting, per driver name), so writing them
+        once replaces repeated scans of the position feed with small reads and
+        cuts the lineage.
+        """
+        shared_root(self.spark)
+        return tuple(df.checkpoint(eager=True) for df in self.points_inputs())
+
 
 # -- ingest ----------------------------------------------------------------
 
@@ -240,7 +254,7 @@ def team_colour_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_points_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Star(spark, root).points_inputs()
+    inputs = Star(spark, root).shared_points_inputs()
     return reports.season_points_reconciliation(
         summaries.driver_standings(*inputs),
         summaries.constructor_standings(*inputs),
@@ -272,7 +286,11 @@ def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(Star(spark, root).model_tables())
+    star = Star(spark, root)
+    tables = star.model_tables()
+    race, meetings, drivers = star.shared_points_inputs()
+    tables.update(race_result=race, dim_meeting=meetings, dim_driver=drivers)
+    return quality.quality_report(tables)
 
 
 # -- approximate statistics ------------------------------------------------
