@@ -1,0 +1,18 @@
+WITH ev AS (
+  SELECT * FROM position_data
+  WHERE session_key IN (SELECT session_key FROM race_keys)
+    AND "date" IS NOT NULL AND position IS NOT NULL),
+firsts AS (
+  SELECT session_key, driver_number, position AS start_position FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key, driver_number ORDER BY "date", position) AS pick
+    FROM ev) WHERE pick = 1),
+lasts AS (
+  SELECT session_key, driver_number, position AS finish_position FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key, driver_number ORDER BY "date" DESC, position) AS pick
+    FROM ev) WHERE pick = 1),
+agg AS (
+  SELECT session_key, driver_number, max(meeting_key) AS meeting_key, count(DISTINCT "date") AS position_updates
+  FROM ev GROUP BY session_key, driver_number)
+SELECT a.meeting_key, a.session_key, a.driver_number, f.start_position, l.finish_position,
+       f.start_position - l.finish_position AS places_gained, a.position_updates
+FROM agg a JOIN firsts f USING (session_key, driver_number) JOIN lasts l USING (session_key, driver_number)

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import approx, archive, ingest, models, quality, reports, summaries
+from pitwall.operators import approx, archive, ingest, models, quality, racecraft, reports, summaries
 from pitwall.operators.ingest import as_date
 from pitwall.functions.columns import iso_date_part, iso_time_part
 from pitwall.sources import conform, responses
@@ -393,3 +393,14 @@ def split_start_time(spark: SparkSession, root: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, root: str) -> DataFrame:
     return conform.lowercase_columns(Feeds(spark, root).race_results)
+
+
+# -- race analysis ---------------------------------------------------------
+
+def race_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return racecraft.race_position_changes(feeds.position_data, feeds.session_info)
+
+
+def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
+    return racecraft.theoretical_best_lap(Feeds(spark, root).laps_data)
