@@ -19,17 +19,17 @@ def dim_meeting(meetings: DataFrame) -> DataFrame:
     season by start text (nulls last), then meeting key, so repeated rows get
     rounds of their own.
     """
-    order = Window.partitionBy("year").orderBy(
+    # Rename before numbering: a later filter on ``season`` then names the
+    # window's own partition column and is pushed below the window to the scan.
+    order = Window.partitionBy("season").orderBy(
         F.asc_nulls_last("date_start"), F.asc_nulls_last("meeting_key")
     )
-    return meetings.select(
+    return meetings.withColumnRenamed("year", "season").select(
         "meeting_name", "meeting_official_name", "location", "country_key", "country_code",
         "country_name", "circuit_key", "circuit_short_name",
         iso_date_part("date_start").alias("race_date"),
         iso_time_part("date_start").alias("race_time"),
-        "gmt_offset", "meeting_key",
-        F.col("year").alias("season"),
-        "meeting_code",
+        "gmt_offset", "meeting_key", "season", "meeting_code",
         F.row_number().over(order).cast("bigint").alias("round"),
     )
 
