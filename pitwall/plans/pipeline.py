@@ -68,10 +68,10 @@ class Warehouse:
         return f"{self.path}/{area}/{name}"
 
     def store(self, area: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version and return it read back from storage."""
+        """Write ``df`` as a new version and return that version read back."""
         path = self.table(area, name)
-        versioned.write_version(df, path)
-        return versioned.read_latest(self.spark, path)
+        version = versioned.write_version(df, path)
+        return self.spark.read.parquet(versioned.version_path(path, version))
 
 
 # -- staging ---------------------------------------------------------------

@@ -69,6 +69,11 @@ def upsert_sink(spark: SparkSession, table_path: str, keys: list[str]) -> Callab
     return apply
 
 
+#: State store for the streaming aggregations: RocksDB keeps large state off
+#: the JVM heap and checkpoints it incrementally.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_completion(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -76,6 +81,9 @@ def run_to_completion(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
+    conf = stream.sparkSession.conf
+    if not conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
