@@ -30,7 +30,7 @@ _TYPES: dict[str, DataType] = {
 }
 
 
-def _schema(columns: str) -> StructType:
+def flat_schema(columns: str) -> StructType:
     """A flat, all-nullable schema from ``"name type, name type, ..."``."""
     fields = []
     for item in columns.split(","):
@@ -39,30 +39,30 @@ def _schema(columns: str) -> StructType:
     return StructType(fields)
 
 
-MEETING_INFO = _schema(
+MEETING_INFO = flat_schema(
     "meeting_name string, meeting_official_name string, location string, country_key int, "
     "country_code string, country_name string, circuit_key int, circuit_short_name string, "
     "date_start string, gmt_offset string, meeting_key bigint, year int, meeting_code string"
 )
 
-SESSION_INFO = _schema(
+SESSION_INFO = flat_schema(
     "location string, country_key int, country_code string, country_name string, "
     "circuit_key int, circuit_short_name string, session_type string, session_name string, "
     "date_start string, date_end string, gmt_offset string, session_key bigint, "
     "meeting_key bigint, year int"
 )
 
-DRIVERS_DATA = _schema(
+DRIVERS_DATA = flat_schema(
     "session_key bigint, meeting_key bigint, broadcast_name string, country_code string, "
     "first_name string, full_name string, headshot_url string, last_name string, "
     "driver_number int, team_colour string, team_name string, name_acronym string"
 )
 
-POSITION_DATA = _schema(
+POSITION_DATA = flat_schema(
     "session_key bigint, meeting_key bigint, driver_number int, date string, position int"
 )
 
-LAPS_DATA = _schema(
+LAPS_DATA = flat_schema(
     "meeting_key bigint, session_key bigint, driver_number int, i1_speed double, "
     "i2_speed double, st_speed double, date_start string, lap_duration double, "
     "is_pit_out_lap boolean, duration_sector_1 double, duration_sector_2 double, "
@@ -70,30 +70,30 @@ LAPS_DATA = _schema(
     "segments_sector_3 string, lap_number int"
 )
 
-WEATHER_INFO = _schema(
+WEATHER_INFO = flat_schema(
     "meeting_key bigint, session_key bigint, date string, air_temperature double, "
     "humidity double, pressure double, rainfall int, track_temperature double, "
     "wind_direction int, wind_speed double"
 )
 
-FEED_RESPONSES = _schema(
+FEED_RESPONSES = flat_schema(
     "request_id bigint, endpoint string, url string, session_key bigint, "
     "fetched_at timestamp, http_status int, body string, error string"
 )
 
-RACE_RESULTS = _schema(
+RACE_RESULTS = flat_schema(
     "number int, position int, positionText string, points double, Driver string, "
     "Constructor string, grid int, laps int, status string, Time string, FastestLap string, "
     "season int, round int"
 )
 
-SEASON_SCHEDULE = _schema(
+SEASON_SCHEDULE = flat_schema(
     "season int, round int, url string, raceName string, Circuit string, date date, "
     "time string, FirstPractice string, SecondPractice string, ThirdPractice string, "
     "Qualifying string, Sprint string"
 )
 
-ARCHIVE_RESPONSES = _schema(
+ARCHIVE_RESPONSES = flat_schema(
     "response_id bigint, kind string, season int, round int, fetched_at timestamp, body string"
 )
 

@@ -1,0 +1,114 @@
+"""Bucketed versioned tables: merge a small batch into a large keyed table by
+rewriting only the buckets the batch touches.
+
+Rows are hashed on their key into a fixed number of buckets.  A commit writes
+the new content of the touched buckets (partitioned by bucket) into a fresh
+version folder and then appends one manifest line naming the version and the
+buckets it replaces.  A reader takes, for every bucket, the latest version that
+replaced it, and prunes each version folder to those buckets; nothing is ever
+deleted.  A bucket a commit emptied has no folder in that version and reads as
+no rows.  As with :mod:`pitwall.sources.versioned`, a write that fails before its
+manifest line is never read, and a commit under an existing version name is
+skipped, so a replayed streaming batch is applied once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "_bucket"
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "version string, buckets array<int>, committed_at timestamp"
+DEFAULT_BUCKETS = 64
+
+
+class BucketedTable:
+    """A keyed table stored as versioned buckets under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/{MANIFEST}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return None
+            raise
+
+    def has_version(self, version: str) -> bool:
+        manifest = self._manifest()
+        return manifest is not None and not manifest.filter(F.col("version") == version).isEmpty()
+
+    def _owners(self, only: list[int] | None = None) -> dict[str, list[int]]:
+        """Latest version per bucket, grouped as version -> buckets."""
+        manifest = self._manifest()
+        if manifest is None:
+            return {}
+        per_bucket = manifest.select(F.explode("buckets").alias("bucket"), "committed_at", "version")
+        if only is not None:
+            per_bucket = per_bucket.filter(F.col("bucket").isin(only))
+        latest = per_bucket.groupBy("bucket").agg(
+            F.max(F.struct("committed_at", "version")).alias("last")
+        ).select("bucket", F.col("last.version").alias("version"))
+        owners: dict[str, list[int]] = {}
+        for row in latest.collect():  # one row per bucket: bounded by the bucket count
+            owners.setdefault(row["version"], []).append(row["bucket"])
+        return owners
+
+    def read_buckets(self, schema: StructType, only: list[int] | None = None) -> DataFrame | None:
+        owners = self._owners(only)
+        if not owners:
+            return None
+        full = StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
+        parts = [
+            self.spark.read.schema(full).parquet(f"{self.path}/{version}").filter(F.col(BUCKET).isin(buckets))
+            for version, buckets in owners.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def read(self, schema: StructType) -> DataFrame | None:
+        """The current table (without the bucket column), or None if never written."""
+        table = self.read_buckets(schema)
+        return None if table is None else table.drop(BUCKET)
+
+    def commit(self, rows: DataFrame, touched: list[int], version: str) -> None:
+        """Write ``rows`` (carrying the bucket column) as the new content of the
+        ``touched`` buckets, then record the version."""
+        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{version}")
+        stamp = dt.datetime.now(dt.timezone.utc)
+        self.spark.createDataFrame([(version, sorted(touched), stamp)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append").json(f"{self.path}/{MANIFEST}")
+
+    def upsert(self, batch: DataFrame, version: str) -> None:
+        """Rows of ``batch`` replace the rows with the same key (null keys match
+        null keys); only the buckets the batch touches are read and rewritten."""
+        if self.has_version(version):
+            return
+        staged = batch.withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            current = self.read_buckets(batch.schema, touched)
+            if current is None:
+                merged = staged
+            else:
+                match = reduce(lambda a, b: a & b,
+                               [current[k].eqNullSafe(staged[k]) for k in self.keys])
+                merged = current.join(staged.select(*self.keys), match, "left_anti").unionByName(staged)
+            self.commit(merged, touched, version)
+        finally:
+            staged.unpersist()

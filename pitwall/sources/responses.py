@@ -33,10 +33,14 @@ def json_records(body: str | Column, schema: StructType) -> Column:
     return F.from_json(body, ArrayType(text_schema))
 
 
-def typed_records(records: DataFrame, schema: StructType, struct_col: str = "rec") -> DataFrame:
+def typed_records(
+    records: DataFrame, schema: StructType, struct_col: str = "rec", keep: list[str] | None = None
+) -> DataFrame:
+    """Record fields converted to the declared types, plus any ``keep`` columns."""
     return records.select(
         *[convert(F.col(f"{struct_col}.{f.name}"), StringType(), f.dataType).alias(f.name)
-          for f in schema.fields]
+          for f in schema.fields],
+        *(keep or []),
     )
 
 

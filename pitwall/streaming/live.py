@@ -29,6 +29,7 @@ from pitwall import schemas
 from pitwall.operators import models, summaries
 from pitwall.operators.ingest import RACE_SESSION_NAME
 from pitwall.sources import responses, versioned
+from pitwall.sources.bucketed import BUCKET, BucketedTable
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -48,23 +49,13 @@ def upsert_sink(spark: SparkSession, table_path: str, keys: list[str]) -> Callab
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys``.
 
     Rows of the batch replace the table's rows with the same key (null keys
-    match null keys); the result is committed as the batch's own version.
+    match null keys).  The table is bucketed on the key, so a batch reads and
+    rewrites only the buckets it touches, committed as the batch's version.
     """
+    table = BucketedTable(spark, table_path, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        if versioned.has_version(spark, table_path, version):
-            return
-        current = versioned.read_latest(spark, table_path)
-        if current is None:
-            merged = batch
-        else:
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            merged = current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-        versioned.write_version(merged, table_path, version=version)
+        table.upsert(batch, batch_version(batch_id))
 
     return apply
 
@@ -183,7 +174,8 @@ def run_keyed_view(
 ) -> DataFrame:
     """Run a live view into a table upserted by ``keys``; return the table."""
     run_to_completion(view, upsert_sink(spark, out_path, keys), checkpoint)
-    return versioned.read_latest(spark, out_path)
+    table = BucketedTable(spark, out_path, keys).read(view.schema)
+    return table if table is not None else spark.createDataFrame([], view.schema)
 
 
 def run_live_driver_standings(
@@ -202,14 +194,16 @@ def run_live_driver_standings(
     """
     positions_path, standings_path = f"{work}/final_positions", f"{work}/driver_standings"
     dim_meeting, dim_driver = models.dim_meeting(meetings), models.dim_driver(drivers)
-    upsert = upsert_sink(spark, positions_path, ["meeting_key", "position"])
+    positions = BucketedTable(spark, positions_path, ["meeting_key", "position"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
         version = batch_version(batch_id)
+        positions.upsert(batch, version)
         if versioned.has_version(spark, standings_path, version):
             return
-        finals = versioned.read_latest(spark, positions_path)
+        finals = positions.read(schemas.POSITION_DATA)
+        if finals is None:
+            finals = spark.createDataFrame([], schemas.POSITION_DATA)
         standings = summaries.driver_standings(models.race_result(finals), dim_meeting, dim_driver)
         versioned.write_version(standings, standings_path, version=version)
 
@@ -221,8 +215,7 @@ def run_live_driver_standings(
     return result
 
 
-APPLIED_SCHEMA = "session_key bigint, fetched_at timestamp, request_id bigint, body string"
-QUARANTINE_SCHEMA = "request_id bigint, session_key bigint, fetched_at timestamp, http_status int, error string"
+APPLIED_SCHEMA = schemas.flat_schema("session_key bigint, fetched_at timestamp, request_id bigint, body string")
 
 
 def run_response_upsert(spark: SparkSession, stream: DataFrame, work: str, endpoint: str = "weather") -> DataFrame:
@@ -230,39 +223,46 @@ def run_response_upsert(spark: SparkSession, stream: DataFrame, work: str, endpo
     response later (fetch time, then request id) than the one already applied,
     replacing all of that session's rows; quarantine failures with their error.
 
-    The sink keeps one table of applied responses (merged by session, newer
-    wins), derives the staged rows from it, and appends failures to a
-    quarantine table; each is committed as the batch's version.
+    The applied responses (one per session, newer wins) and the staged rows
+    parsed from them are bucketed on the session key, so a batch rewrites only
+    the buckets of the sessions it carries; failures go to a quarantine table.
+    Each table commits the batch's version once.
     """
-    applied_path, staged_path = f"{work}/applied_responses", f"{work}/staged"
-    quarantine_path = f"{work}/quarantine"
     schema = schemas.WEATHER_INFO if endpoint == "weather" else schemas.DRIVERS_DATA
+    applied = BucketedTable(spark, f"{work}/applied_responses", ["session_key"])
+    staged = BucketedTable(spark, f"{work}/staged", ["session_key"])
+    quarantine_path = f"{work}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
         mine = batch.filter(F.col("endpoint") == endpoint)
-        if not versioned.has_version(spark, applied_path, version):
-            ok = mine.filter((F.col("http_status") == 200) & F.col("body").isNotNull()).select(
-                "session_key", "fetched_at", "request_id", "body")
-            current = versioned.read_latest(spark, applied_path)
-            both = ok if current is None else current.unionByName(ok)
-            merged = both.groupBy("session_key").agg(
-                F.max(F.struct("fetched_at", "request_id", "body")).alias("c")
-            ).select("session_key", "c.fetched_at", "c.request_id", "c.body")
-            versioned.write_version(merged, applied_path, version=version)
+        ok = mine.filter((F.col("http_status") == 200) & F.col("body").isNotNull()).select(
+            "session_key", "fetched_at", "request_id", "body")
+        if not applied.has_version(version) or not staged.has_version(version):
+            incoming = ok.withColumn(BUCKET, applied.bucket_of()).persist()
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if touched:
+                current = applied.read_buckets(APPLIED_SCHEMA, touched)
+                both = incoming if current is None else current.unionByName(incoming)
+                merged = both.groupBy("session_key").agg(
+                    F.max(F.struct("fetched_at", "request_id", "body")).alias("c")
+                ).select("session_key", "c.fetched_at", "c.request_id", "c.body").withColumn(
+                    BUCKET, applied.bucket_of()).persist()
+                if not applied.has_version(version):
+                    applied.commit(merged, touched, version)
+                if not staged.has_version(version):
+                    records = merged.select(BUCKET, F.explode(responses.json_records("body", schema)).alias("rec"))
+                    rows = responses.typed_records(records, schema, keep=[BUCKET])
+                    staged.commit(rows, touched, version)
+                merged.unpersist()
+            incoming.unpersist()
         if not versioned.has_version(spark, quarantine_path, version):
             failed = mine.filter((F.col("http_status") != 200) | F.col("body").isNull()).select(
                 "request_id", "session_key", "fetched_at", "http_status", "error").distinct()
             earlier = versioned.read_latest(spark, quarantine_path)
             log = failed if earlier is None else earlier.unionByName(failed).distinct()
             versioned.write_version(log, quarantine_path, version=version)
-        if not versioned.has_version(spark, staged_path, version):
-            applied = versioned.read_latest(spark, applied_path)
-            rows = responses.typed_records(
-                applied.select(F.explode(responses.json_records("body", schema)).alias("rec")), schema)
-            versioned.write_version(rows, staged_path, version=version)
 
     run_to_completion(stream, apply, f"{work}/_checkpoint", output_mode="append")
-    staged = versioned.read_latest(spark, staged_path)
-    return staged if staged is not None else spark.createDataFrame([], schema)
-
+    rows = staged.read(schema)
+    return rows if rows is not None else spark.createDataFrame([], schema)

@@ -78,7 +78,7 @@ def test_dense_ranks_and_shared_running_totals(spark):
     ])
     drivers = models.dim_driver(frame(spark, schemas.DRIVERS_DATA, [
         {"driver_number": n, "full_name": f"Driver {n}", "team_name": f"Team {n}"} for n in (1, 2, 3)]))
-    results = frame(spark, schemas._schema(
+    results = frame(spark, schemas.flat_schema(
         "session_key bigint, meeting_key bigint, driver_number int, race_date string, position int, points int"), [
         {"meeting_key": 1, "driver_number": 1, "position": 1, "points": 25},
         {"meeting_key": 2, "driver_number": 1, "position": 2, "points": 18},
@@ -101,13 +101,13 @@ def test_missing_colour_is_a_bare_hash(spark):
 def test_checks_count_values_or_rows(spark):
     values = [None, None, 0, -1, -1]
     laps = frame(spark, schemas.LAPS_DATA, [{"meeting_key": 1, "lap_number": v, "st_speed": 1.0} for v in values])
-    drivers = frame(spark, schemas._schema("driver_number int"), [{"driver_number": v} for v in values])
+    drivers = frame(spark, schemas.flat_schema("driver_number int"), [{"driver_number": v} for v in values])
     empty = {name: spark.createDataFrame([], s) for name, s in [
-        ("dim_meeting", schemas._schema("meeting_key bigint")),
-        ("dim_session", schemas._schema("session_key bigint")),
-        ("fastest_lap", schemas._schema("meeting_key bigint, driver_number int, speed double")),
-        ("race_result", schemas._schema("meeting_key bigint, driver_number int, position int")),
-        ("weather_data", schemas._schema("wind_speed double, wind_direction int")),
+        ("dim_meeting", schemas.flat_schema("meeting_key bigint")),
+        ("dim_session", schemas.flat_schema("session_key bigint")),
+        ("fastest_lap", schemas.flat_schema("meeting_key bigint, driver_number int, speed double")),
+        ("race_result", schemas.flat_schema("meeting_key bigint, driver_number int, position int")),
+        ("weather_data", schemas.flat_schema("wind_speed double, wind_direction int")),
     ]}
     tables = {**empty, "laps_data": laps, "dim_driver": drivers}
     report = {(r.model, r.test, r.column_name): r.failures for r in quality.quality_report(tables).collect()}

@@ -64,7 +64,7 @@ def test_tolerant_scan_pads_short_rows_and_skips_long_ones(spark, scratch):
     os.makedirs(path)
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
         fh.write("a,b,c\n1,x,2.5\n2,y\n3,z,1.0,extra\n4,\"say \"\"hi\"\", ok\",NA\n5,NULL,nan\n")
-    schema = schemas._schema("a int, b string, c double")
+    schema = schemas.flat_schema("a int, b string, c double")
     got = spark_rows(landing.scan_csv_tolerant(spark, path, schema))
     assert sorted(got) == [(1, "x", 2.5), (2, "y", None), (4, 'say "hi", ok', None), (5, None, None)]
 
@@ -94,7 +94,7 @@ def test_conform_schema_converts_and_fills(spark):
     df = spark.createDataFrame(
         [("1", "3.0", "2.5", "true"), ("2", "3.5", "abc", "x"), (None, "7", "1e3", None)],
         "a string, b string, c string, d string")
-    schema = schemas._schema("a bigint, b int, c double, d boolean, e string")
+    schema = schemas.flat_schema("a bigint, b int, c double, d boolean, e string")
     got = spark_rows(conform.conform_schema(df, schema))
     assert got == [(1, 3, 2.5, True, None), (2, None, None, None, None), (None, 7, 1000.0, None, None)]
 

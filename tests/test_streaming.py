@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import sql
+from pitwall.sources.bucketed import BucketedTable
 from pitwall.sources.tables import read_table
 from pitwall.streaming import live
 
@@ -100,6 +101,17 @@ def _latest(spark, path):
     return versioned.latest_version(spark, path)[0]
 
 
+def test_batch_touches_only_its_buckets(spark, scratch):
+    # Made-up keyed rows: a second batch with one key rewrites one bucket only.
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], buckets=16)
+    table.upsert(spark.createDataFrame([(k, "a") for k in range(100)], "k int, v string"), "batch-0")
+    table.upsert(spark.createDataFrame([(7, "b")], "k int, v string"), "batch-1")
+    rows = {r.k: r.v for r in table.read(spark.createDataFrame([], "k int, v string").schema).collect()}
+    assert len(rows) == 100 and rows[7] == "b" and rows[8] == "a"
+    written = [d for d in os.listdir(os.path.join(scratch, "t", "batch-1")) if d.startswith("_bucket=")]
+    assert len(written) == 1
+
+
 def test_replayed_batch_is_applied_once(spark, scratch):
     # Made-up rows: the same batch id delivered twice must not double anything.
     out = os.path.join(scratch, "out")
@@ -108,6 +120,5 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     sink(batch, 0)
     sink(spark.createDataFrame([(1, "z")], "k int, v string"), 0)
     sink(spark.createDataFrame([(2, "c"), (None, "n")], "k int, v string"), 1)
-    from pitwall.sources import versioned
-    rows = sorted(versioned.read_latest(spark, out).collect(), key=lambda r: (r.k is None, r.k))
+    rows = sorted(BucketedTable(spark, out, ["k"]).read(batch.schema).collect(), key=lambda r: (r.k is None, r.k))
     assert [(r.k, r.v) for r in rows] == [(1, "a"), (2, "c"), (None, "n")]
