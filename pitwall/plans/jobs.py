@@ -404,3 +404,7 @@ def race_position_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
     return racecraft.theoretical_best_lap(Feeds(spark, root).laps_data)
+
+
+def stint_summary(spark: SparkSession, root: str) -> DataFrame:
+    return racecraft.stint_summary(Feeds(spark, root).laps_data)
