@@ -104,8 +104,10 @@ def stage(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str,
         path = wh.table("staging", feed)
         typed = conform_schema(batch, schemas.LIVE_FEEDS[feed])
         if not typed.isEmpty():
-            versioned.write_version(typed, path)
-        current = versioned.read_latest(wh.spark, path)
+            version = versioned.write_version(typed, path)
+            current = wh.spark.read.parquet(versioned.version_path(path, version))
+        else:
+            current = versioned.read_latest(wh.spark, path)
         wh.staged[feed] = current if current is not None else _empty(wh.spark, schemas.LIVE_FEEDS[feed])
     return wh.staged
 
