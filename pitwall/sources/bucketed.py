@@ -7,7 +7,8 @@ version folder and then appends one manifest line naming the version and the
 buckets it replaces.  A reader takes, for every bucket, the latest version that
 replaced it, and prunes each version folder to those buckets; nothing is ever
 deleted.  A bucket a commit emptied has no folder in that version and reads as
-no rows.  As with :mod:`pitwall.sources.versioned`, a write that fails before its
+no rows.  The manifest records the folder each version was written to, so a
+retry after an attempt that died before committing writes beside it.  As with :mod:`pitwall.sources.versioned`, a write that fails before its
 manifest line is never read, and a commit under an existing version name is
 skipped, so a replayed streaming batch is applied once.
 """
@@ -22,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from pitwall.sources.versioned import write_fresh
+
 BUCKET = "_bucket"
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "version string, buckets array<int>, committed_at timestamp"
+MANIFEST_SCHEMA = "version string, buckets array<int>, committed_at timestamp, folder string"
 DEFAULT_BUCKETS = 64
 
 
@@ -53,19 +56,20 @@ class BucketedTable:
         return manifest is not None and not manifest.filter(F.col("version") == version).isEmpty()
 
     def _owners(self, only: list[int] | None = None) -> dict[str, list[int]]:
-        """Latest version per bucket, grouped as version -> buckets."""
+        """Folder of the latest version per bucket, grouped as folder -> buckets."""
         manifest = self._manifest()
         if manifest is None:
             return {}
-        per_bucket = manifest.select(F.explode("buckets").alias("bucket"), "committed_at", "version")
+        per_bucket = manifest.select(F.explode("buckets").alias("bucket"), "committed_at", "version",
+                                     F.coalesce("folder", "version").alias("folder"))
         if only is not None:
             per_bucket = per_bucket.filter(F.col("bucket").isin(only))
         latest = per_bucket.groupBy("bucket").agg(
-            F.max(F.struct("committed_at", "version")).alias("last")
-        ).select("bucket", F.col("last.version").alias("version"))
+            F.max(F.struct("committed_at", "version", "folder")).alias("last")
+        ).select("bucket", F.col("last.folder").alias("folder"))
         owners: dict[str, list[int]] = {}
         for row in latest.collect():  # one row per bucket: bounded by the bucket count
-            owners.setdefault(row["version"], []).append(row["bucket"])
+            owners.setdefault(row["folder"], []).append(row["bucket"])
         return owners
 
     def read_buckets(self, schema: StructType, only: list[int] | None = None) -> DataFrame | None:
@@ -74,8 +78,8 @@ class BucketedTable:
             return None
         full = StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
         parts = [
-            self.spark.read.schema(full).parquet(f"{self.path}/{version}").filter(F.col(BUCKET).isin(buckets))
-            for version, buckets in owners.items()
+            self.spark.read.schema(full).parquet(f"{self.path}/{folder}").filter(F.col(BUCKET).isin(buckets))
+            for folder, buckets in owners.items()
         ]
         return reduce(DataFrame.unionByName, parts)
 
@@ -87,9 +91,10 @@ class BucketedTable:
     def commit(self, rows: DataFrame, touched: list[int], version: str) -> None:
         """Write ``rows`` (carrying the bucket column) as the new content of the
         ``touched`` buckets, then record the version."""
-        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{version}")
+        writer = rows.write.mode("errorifexists").format("parquet").partitionBy(BUCKET)
+        folder = write_fresh(writer, self.path, version)
         stamp = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(version, sorted(touched), stamp)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+        self.spark.createDataFrame([(version, sorted(touched), stamp, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append").json(f"{self.path}/{MANIFEST}")
 
     def upsert(self, batch: DataFrame, version: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "version string, committed_at timestamp, format string"
+MANIFEST_SCHEMA = "version string, committed_at timestamp, format string, folder string"
 
 
 def new_version_name() -> str:
@@ -39,12 +39,13 @@ def versions(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    """``(version, format)`` of the latest committed version, or None."""
+    """``(folder, format)`` of the latest committed version, or None."""
     listed = versions(spark, path)
     if listed is None:
         return None
-    row = listed.orderBy(F.desc("committed_at"), F.desc("version")).select("version", "format").first()
-    return (row["version"], row["format"]) if row else None
+    row = listed.orderBy(F.desc("committed_at"), F.desc("version")).select(
+        F.coalesce("folder", "version").alias("folder"), "format").first()
+    return (row["folder"], row["format"]) if row else None
 
 
 def has_version(spark: SparkSession, path: str, version: str) -> bool:
@@ -52,6 +53,24 @@ def has_version(spark: SparkSession, path: str, version: str) -> bool:
     return listed is not None and not listed.filter(F.col("version") == version).isEmpty()
 
 
+def write_fresh(writer, path: str, name: str) -> str:
+    """Save through ``writer`` into a new folder named ``name`` under ``path``.
+
+    A folder of that name can be left by an attempt that died before its
+    commit; the retry then writes to a fresh folder beside it instead of
+    failing, and only the committed folder is ever read.
+    """
+    try:
+        writer.save(f"{path}/{name}")
+        return name
+    except AnalysisException as err:
+        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+            raise
+    retry = f"{name}.{uuid.uuid4().hex[:8]}"
+    writer.save(f"{path}/{retry}")
+    return retry
+
+
 def write_version(
     df: DataFrame,
     path: str,
@@ -60,22 +79,25 @@ def write_version(
     version: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and commit it."""
+    """Write ``df`` as a new version of the table at ``path`` and commit it.
+
+    Returns the folder holding the version.
+    """
     spark = df.sparkSession
     version = version or new_version_name()
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/{version}")
+    folder = write_fresh(writer, path, version)
     stamp = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(version, stamp, fmt)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(version, stamp, fmt, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(f"{path}/{MANIFEST}")
-    return version
+    return folder
 
 
-def version_path(path: str, version: str) -> str:
-    return f"{path}/{version}"
+def version_path(path: str, folder: str) -> str:
+    return f"{path}/{folder}"
 
 
 def read_latest(
@@ -88,11 +110,11 @@ def read_latest(
     latest = latest_version(spark, path)
     if latest is None:
         return None
-    version, fmt = latest
+    folder, fmt = latest
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(version_path(path, version))
+    return reader.load(version_path(path, folder))
 
 
 def replace_table(df: DataFrame, path: str) -> str:

@@ -26,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitwall import schemas
-from pitwall.operators import models, summaries
-from pitwall.operators.ingest import RACE_SESSION_NAME
+from pitwall.operators import ingest, models, summaries
 from pitwall.sources import responses, versioned
 from pitwall.sources.bucketed import BUCKET, BucketedTable
 
@@ -91,25 +90,11 @@ def run_to_completion(
 def live_final_positions(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Final holder of each position per meeting, over race-session events.
 
-    The race-session filter is a stream-static semi-join; the reduction is a
-    stateful ``max`` over an ordering struct (greatest date, undated events
-    last, then least session key and driver number).
+    The batch operator runs unchanged on a stream: the race-session filter is a
+    stream-static semi-join and the reduction a stateful ``max`` over an
+    ordering struct, which is insensitive to arrival order and to repeats.
     """
-    race_keys = sessions.filter(F.col("session_name") == F.lit(RACE_SESSION_NAME)).select("session_key").distinct()
-    races = events.join(race_keys, "session_key", "left_semi").filter(
-        F.col("meeting_key").isNotNull() & F.col("position").isNotNull()
-    )
-    best = F.max(F.struct(
-        F.col("date").isNotNull().alias("dated"),
-        F.coalesce("date", F.lit("")).alias("date_key"),
-        (F.lit(0) - F.col("session_key")).alias("neg_session"),
-        (F.lit(0) - F.col("driver_number")).alias("neg_driver"),
-        "session_key", "driver_number", "date",
-    )).alias("best")
-    return races.groupBy("meeting_key", "position").agg(best).select(
-        F.col("best.session_key").alias("session_key"), "meeting_key",
-        F.col("best.driver_number").alias("driver_number"), F.col("best.date").alias("date"), "position",
-    )
+    return ingest.final_positions(events, sessions)
 
 
 def live_car_positions(events: DataFrame) -> DataFrame:

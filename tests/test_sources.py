@@ -130,3 +130,14 @@ def test_scan_landing_reports_each_feed(spark, sf001):
     for name, schema in schemas.LIVE_FEEDS.items():
         assert rows[name].row_count == read_table(spark, sf001, name).count()
         assert rows[name].columns == ",".join(schema.fieldNames())
+
+
+def test_retry_after_an_uncommitted_attempt(spark, scratch):
+    # A made-up leftover: an attempt wrote the folder of version "run-1" and died
+    # before committing.  The retry must commit beside it and never read it.
+    path = os.path.join(scratch, "history")
+    spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(path, "run-1"))
+    folder = versioned.write_version(spark.createDataFrame([(1,)], "x int"), path, version="run-1")
+    assert folder != "run-1" and folder.startswith("run-1.")
+    assert versioned.has_version(spark, path, "run-1")
+    assert [r.x for r in versioned.read_latest(spark, path).collect()] == [1]

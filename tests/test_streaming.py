@@ -112,6 +112,18 @@ def test_batch_touches_only_its_buckets(spark, scratch):
     assert len(written) == 1
 
 
+def test_batch_replayed_after_an_uncommitted_attempt(spark, scratch):
+    # A made-up leftover folder of batch 0 from an attempt that died before its
+    # commit: the replay commits beside it and the leftover is never read.
+    out = os.path.join(scratch, "out")
+    table = BucketedTable(spark, out, ["k"], buckets=4)
+    leftover = spark.createDataFrame([(1, "junk", 0)], "k int, v string, _bucket int")
+    leftover.write.partitionBy("_bucket").parquet(os.path.join(out, "batch-0"))
+    table.upsert(spark.createDataFrame([(1, "a")], "k int, v string"), "batch-0")
+    rows = table.read(spark.createDataFrame([], "k int, v string").schema).collect()
+    assert [(r.k, r.v) for r in rows] == [(1, "a")]
+
+
 def test_replayed_batch_is_applied_once(spark, scratch):
     # Made-up rows: the same batch id delivered twice must not double anything.
     out = os.path.join(scratch, "out")
