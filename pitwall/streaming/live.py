@@ -155,10 +155,19 @@ def live_weather_windows(samples: DataFrame, watermark: str | None = None) -> Da
 # -- runnable streams --------------------------------------------------------
 
 def run_keyed_view(
-    spark: SparkSession, view: DataFrame, keys: list[str], out_path: str, checkpoint: str
+    spark: SparkSession,
+    view: DataFrame,
+    keys: list[str],
+    out_path: str,
+    checkpoint: str,
+    output_mode: str = "update",
 ) -> DataFrame:
-    """Run a live view into a table upserted by ``keys``; return the table."""
-    run_to_completion(view, upsert_sink(spark, out_path, keys), checkpoint)
+    """Run a live view into a table upserted by ``keys``; return the table.
+
+    ``update`` emits a key whenever its aggregate changes; ``append`` (for a
+    view with a watermark) emits each window once, when the watermark passes it.
+    """
+    run_to_completion(view, upsert_sink(spark, out_path, keys), checkpoint, output_mode)
     table = BucketedTable(spark, out_path, keys).read(view.schema)
     return table if table is not None else spark.createDataFrame([], view.schema)
 

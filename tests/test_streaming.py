@@ -134,3 +134,18 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     sink(spark.createDataFrame([(2, "c"), (None, "n")], "k int, v string"), 1)
     rows = sorted(BucketedTable(spark, out, ["k"]).read(batch.schema).collect(), key=lambda r: (r.k is None, r.k))
     assert [(r.k, r.v) for r in rows] == [(1, "a"), (2, "c"), (None, "n")]
+
+
+def test_weather_windows_with_a_watermark_emit_completed_windows(spark, scratch):
+    # Made-up samples of one session, in time order: with a watermark each
+    # window is emitted once, after the watermark has passed its end.
+    folder = os.path.join(scratch, "samples")
+    rows = [(1, 1, f"2030-03-01T10:{m:02d}:00+00:00", 20.0 + m, 50.0, 1000.0, m % 2, 30.0, 90, 1.0)
+            for m in range(0, 45)]
+    spark.createDataFrame(rows, schemas.WEATHER_INFO).coalesce(1).write.parquet(folder)
+    stream = live.read_arrivals(spark, folder, schemas.WEATHER_INFO)
+    view = live.live_weather_windows(stream, watermark="1 minute")
+    result = live.run_keyed_view(spark, view, ["session_key", "window_start"], os.path.join(scratch, "out"),
+                                 os.path.join(scratch, "ck"), output_mode="append")
+    got = sorted((r.window_start.minute, r.samples) for r in result.collect())
+    assert got[:3] == [(0, 10), (10, 10), (20, 10)]
