@@ -1,7 +1,10 @@
-"""Reference SQL of the star-schema queries, in the DuckDB dialect.
+"""Reference SQL of the queries, in the DuckDB dialect.
 
 Each ``<query>.sql`` file states what the query of that name returns, over the
-raw tables registered as views under their own names; ``star.sql`` holds the
+raw tables registered as views under their own names.  The files sit beside
+the code of their queries: here for the models, summaries, reports and checks,
+in ``pitwall/sources/sql`` for response parsing and column naming, and in
+``pitwall/streaming/sql`` for the live views.  ``star.sql`` here holds the
 shared model definitions the bodies refer to.  The test suite runs these with
 DuckDB and compares the rows with the Spark jobs.
 """
@@ -11,15 +14,21 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_PACKAGE = _HERE.parent.parent
+SQL_FOLDERS = [_HERE, _PACKAGE / "sources" / "sql", _PACKAGE / "streaming" / "sql"]
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in SQL_FOLDERS for p in folder.glob("*.sql") if p.stem != "star"}
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "star")
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
     """Self-contained SQL for query ``name``: shared definitions, then its body."""
     star = (_HERE / "star.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    body = _files()[name].read_text().strip().rstrip(";")
     return f"WITH {star.split(chr(10), 1)[1]}\nSELECT * FROM (\n{body}\n) AS q"
