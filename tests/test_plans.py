@@ -41,3 +41,18 @@ def test_position_filters_reach_the_scan(spark, sf001):
 def test_latest_results_prune_meetings_to_the_season(spark, sf001):
     plan = _plan(jobs.latest_race_result(spark, sf001))
     assert "EqualTo(year,2026)" in plan
+
+
+@pytest.mark.parametrize("name,partial", [("final_positions", "partial_max"), ("dim_driver", "partial_min"),
+                                          ("best_lap_duration", "partial_min"),
+                                          ("approx_lap_time_quantiles", "partial_percentile_approx")])
+def test_hot_groups_are_combined_before_the_shuffle(spark, sf001, name, partial):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert partial in plan
+    # the partial aggregate sits below the first exchange of its group keys
+    assert plan.index("Exchange") < plan.rindex(partial)
+
+
+def test_semi_join_keys_are_reduced_before_the_join(spark, sf001):
+    plan = _plan(jobs.laps_of_known_drivers(spark, sf001))
+    assert "LeftSemi" in plan and "HashAggregate(keys=[driver_number" in plan
