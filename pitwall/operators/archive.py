@@ -282,3 +282,31 @@ def last_completed_round(schedule: DataFrame, as_of: dt.date | str) -> DataFrame
         .agg(F.max(F.struct("date", "round")).alias("last"))
         .select("season", F.col("last.round").alias("round"))
     )
+
+
+#: Rounds requested for a finished season of the archival provider.
+ROUNDS_PER_SEASON = 24
+
+
+def results_request_grid(
+    schedule: DataFrame, as_of: dt.date | str, rounds_per_season: int = ROUNDS_PER_SEASON
+) -> DataFrame:
+    """The (season, round) result requests to send to the archival provider.
+
+    Every round 1..``rounds_per_season`` of each earlier season in the calendar,
+    and this season's rounds up to its last completed one.  The grid is an
+    ``explode`` of a ``sequence`` per season, so it is built on the executors.
+    """
+    day = as_date(as_of)
+    past = (
+        schedule.filter(F.col("season") < day.year).select("season").distinct()
+        .select("season", F.explode(F.sequence(F.lit(1), F.lit(rounds_per_season))).alias("round"))
+    )
+    current = last_completed_round(schedule, day).select(
+        "season", F.explode(F.sequence(F.lit(1), F.col("round"))).alias("round")
+    )
+    return past.unionByName(current).select(
+        "season", "round",
+        F.concat_ws("/", F.lit(""), F.col("season").cast("string"), F.col("round").cast("string"),
+                    F.lit("results.json")).alias("url"),
+    )

@@ -198,3 +198,16 @@ def test_last_completed_round(spark, root):
     else:
         best = max(runs, key=lambda r: (r["date"], r["round"]))
         assert got == [(2026, best["round"])]
+
+
+def test_results_request_grid(spark, root):
+    rows = _table(root, "season_schedule")
+    as_of = dt.date(2026, 7, 15)
+    got = {(r.season, r.round): r.url for r in archive.results_request_grid(
+        jobs.Feeds(spark, root).season_schedule, as_of).collect()}
+    past = {r["season"] for r in rows if r["season"] is not None and r["season"] < 2026}
+    done = [r for r in rows if r["season"] == 2026 and r["date"] is not None and r["date"] < as_of]
+    last = max(done, key=lambda r: (r["date"], r["round"]))["round"] if done else 0
+    want = {(s, n) for s in past for n in range(1, 25)} | {(2026, n) for n in range(1, last + 1)}
+    assert set(got) == want
+    assert got[(2025, 3)] == "/2025/3/results.json"
