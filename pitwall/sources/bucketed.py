@@ -8,7 +8,10 @@ buckets it replaces.  A reader takes, for every bucket, the latest version that
 replaced it, and prunes each version folder to those buckets; nothing is ever
 deleted.  A bucket a commit emptied has no folder in that version and reads as
 no rows.  The manifest records the folder each version was written to, so a
-retry after an attempt that died before committing writes beside it.  As with :mod:`pitwall.sources.versioned`, a write that fails before its
+retry after an attempt that died before committing writes beside it.  Manifest
+lines are kept in generations: a new generation starts with a snapshot of the
+bucket owners, so a reader lists generation names and reads one generation.
+As with :mod:`pitwall.sources.versioned`, a write that fails before its
 manifest line is never read, and a commit under an existing version name is
 skipped, so a replayed streaming batch is applied once.
 """
@@ -29,48 +32,90 @@ BUCKET = "_bucket"
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "version string, buckets array<int>, committed_at timestamp, folder string"
 DEFAULT_BUCKETS = 64
+#: Streaming commits per manifest generation.
+GENERATION_SIZE = 1000
 
 
 class BucketedTable:
     """A keyed table stored as versioned buckets under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        buckets: int = DEFAULT_BUCKETS,
+        generation_size: int = GENERATION_SIZE,
+    ):
         self.spark = spark
         self.path = path
         self.keys = keys
         self.buckets = buckets
+        self.generation_size = generation_size
 
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _manifest(self) -> DataFrame | None:
+    def _generation_path(self, generation: int, part: str) -> str:
+        return f"{self.path}/{MANIFEST}/g={generation:08d}/{part}"
+
+    def _read_json(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/{MANIFEST}")
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
 
+    def _latest_generation(self) -> int:
+        """The newest manifest generation; only generation names are listed."""
+        try:
+            found = (
+                self.spark.read.format("binaryFile")
+                .load(f"{self.path}/{MANIFEST}/g=*/snapshot")
+                .select(F.regexp_extract("path", r"/g=(\d+)/snapshot", 1).cast("int").alias("g"))
+                .agg(F.max("g"))
+                .first()[0]
+            )
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return 0
+            raise
+        return found or 0
+
+    def _manifest(self) -> DataFrame | None:
+        """The current generation's snapshot and lines."""
+        generation = self._latest_generation()
+        parts = [self._read_json(self._generation_path(generation, "lines"))]
+        if generation:
+            parts.append(self._read_json(self._generation_path(generation, "snapshot")))
+        parts = [p for p in parts if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def has_version(self, version: str) -> bool:
         manifest = self._manifest()
         return manifest is not None and not manifest.filter(F.col("version") == version).isEmpty()
 
-    def _owners(self, only: list[int] | None = None) -> dict[str, list[int]]:
-        """Folder of the latest version per bucket, grouped as folder -> buckets."""
+    def _owner_rows(self, only: list[int] | None = None) -> list[tuple]:
+        """``(version, buckets, committed_at, folder)`` of each version that still
+        owns buckets: the latest commit per bucket, grouped by folder."""
         manifest = self._manifest()
         if manifest is None:
-            return {}
+            return []
         per_bucket = manifest.select(F.explode("buckets").alias("bucket"), "committed_at", "version",
                                      F.coalesce("folder", "version").alias("folder"))
         if only is not None:
             per_bucket = per_bucket.filter(F.col("bucket").isin(only))
         latest = per_bucket.groupBy("bucket").agg(
             F.max(F.struct("committed_at", "version", "folder")).alias("last")
-        ).select("bucket", F.col("last.folder").alias("folder"))
-        owners: dict[str, list[int]] = {}
-        for row in latest.collect():  # one row per bucket: bounded by the bucket count
-            owners.setdefault(row["folder"], []).append(row["bucket"])
-        return owners
+        ).groupBy("last").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        # one row per owning version: bounded by the bucket count
+        return [(r["last"]["version"], r["buckets"], r["last"]["committed_at"], r["last"]["folder"])
+                for r in latest.collect()]
+
+    def _owners(self, only: list[int] | None = None) -> dict[str, list[int]]:
+        """Folder of the latest version per bucket, grouped as folder -> buckets."""
+        return {folder: buckets for _, buckets, _, folder in self._owner_rows(only)}
 
     def read_buckets(self, schema: StructType, only: list[int] | None = None) -> DataFrame | None:
         owners = self._owners(only)
@@ -88,16 +133,35 @@ class BucketedTable:
         table = self.read_buckets(schema)
         return None if table is None else table.drop(BUCKET)
 
-    def commit(self, rows: DataFrame, touched: list[int], version: str) -> None:
+    def commit(self, rows: DataFrame, touched: list[int], version: str, sequence: int | None = None) -> None:
         """Write ``rows`` (carrying the bucket column) as the new content of the
-        ``touched`` buckets, then record the version."""
+        ``touched`` buckets, then record the version.
+
+        With a ``sequence`` number (a streaming batch id), every
+        ``generation_size`` commits start a new manifest generation, opened by a
+        snapshot of the bucket owners, so readers never list the lines of
+        earlier generations.
+        """
         writer = rows.write.mode("errorifexists").format("parquet").partitionBy(BUCKET)
         folder = write_fresh(writer, self.path, version)
         stamp = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(version, sorted(touched), stamp, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append").json(f"{self.path}/{MANIFEST}")
-
-    def upsert(self, batch: DataFrame, version: str) -> None:
+        line = (version, sorted(touched), stamp, folder)
+        current = self._latest_generation()
+        generation = max(current, sequence // self.generation_size) if sequence is not None else current
+        if generation > current:
+            kept = [(v, [b for b in bs if b not in touched], t, f) for v, bs, t, f in self._owner_rows()]
+            snapshot = [row for row in kept if row[1]] + [line]
+            try:
+                self.spark.createDataFrame(snapshot, MANIFEST_SCHEMA).coalesce(1).write.mode(
+                    "errorifexists").json(self._generation_path(generation, "snapshot"))
+            except AnalysisException as err:
+                # An earlier attempt opened this generation; the line below wins.
+                if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+                    raise
+        self.spark.createDataFrame([line], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+            self._generation_path(generation, "lines"))
+
+    def upsert(self, batch: DataFrame, version: str, sequence: int | None = None) -> None:
         """Rows of ``batch`` replace the rows with the same key (null keys match
         null keys); only the buckets the batch touches are read and rewritten."""
         if self.has_version(version):
@@ -114,6 +178,6 @@ class BucketedTable:
                 match = reduce(lambda a, b: a & b,
                                [current[k].eqNullSafe(staged[k]) for k in self.keys])
                 merged = current.join(staged.select(*self.keys), match, "left_anti").unionByName(staged)
-            self.commit(merged, touched, version)
+            self.commit(merged, touched, version, sequence)
         finally:
             staged.unpersist()

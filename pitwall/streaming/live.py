@@ -54,7 +54,7 @@ def upsert_sink(spark: SparkSession, table_path: str, keys: list[str]) -> Callab
     table = BucketedTable(spark, table_path, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_version(batch_id))
+        table.upsert(batch, batch_version(batch_id), batch_id)
 
     return apply
 
@@ -192,7 +192,7 @@ def run_live_driver_standings(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        positions.upsert(batch, version)
+        positions.upsert(batch, version, batch_id)
         if versioned.has_version(spark, standings_path, version):
             return
         finals = positions.read(schemas.POSITION_DATA)
@@ -243,11 +243,11 @@ def run_response_upsert(spark: SparkSession, stream: DataFrame, work: str, endpo
                 ).select("session_key", "c.fetched_at", "c.request_id", "c.body").withColumn(
                     BUCKET, applied.bucket_of()).persist()
                 if not applied.has_version(version):
-                    applied.commit(merged, touched, version)
+                    applied.commit(merged, touched, version, batch_id)
                 if not staged.has_version(version):
                     records = merged.select(BUCKET, F.explode(responses.json_records("body", schema)).alias("rec"))
                     rows = responses.typed_records(records, schema, keep=[BUCKET])
-                    staged.commit(rows, touched, version)
+                    staged.commit(rows, touched, version, batch_id)
                 merged.unpersist()
             incoming.unpersist()
         if not versioned.has_version(spark, quarantine_path, version):

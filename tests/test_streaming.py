@@ -112,6 +112,24 @@ def test_batch_touches_only_its_buckets(spark, scratch):
     assert len(written) == 1
 
 
+def test_manifest_generations_carry_owners_forward(spark, scratch):
+    # Made-up keyed rows over seven commits with two commits per generation:
+    # keys written only in early generations must still read back.
+    path = os.path.join(scratch, "t")
+    table = BucketedTable(spark, path, ["k"], buckets=8, generation_size=2)
+    schema = spark.createDataFrame([], "k int, v string").schema
+    table.upsert(spark.createDataFrame([(k, "first") for k in range(20)], schema), "batch-0", 0)
+    for seq in range(1, 7):
+        table.upsert(spark.createDataFrame([(seq, f"from {seq}")], schema), f"batch-{seq}", seq)
+    rows = {r.k: r.v for r in table.read(schema).collect()}
+    assert len(rows) == 20 and rows[0] == "first" and rows[6] == "from 6" and rows[19] == "first"
+    generations = sorted(os.listdir(os.path.join(path, "_manifest")))
+    assert generations == ["g=00000000", "g=00000001", "g=00000002", "g=00000003"]
+    assert table.has_version("batch-6")
+    table.upsert(spark.createDataFrame([(6, "again")], schema), "batch-6", 6)
+    assert {r.k: r.v for r in table.read(schema).collect()}[6] == "from 6"
+
+
 def test_batch_replayed_after_an_uncommitted_attempt(spark, scratch):
     # A made-up leftover folder of batch 0 from an attempt that died before its
     # commit: the replay commits beside it and the leftover is never read.
