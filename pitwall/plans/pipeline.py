@@ -98,14 +98,16 @@ def staged_batches(raw: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataF
 def stage(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
     """Write the six staging tables with their declared types.
 
-    A feed whose batch is empty keeps its earlier staging table.
+    A feed whose batch is empty keeps its earlier staging table.  Each batch is
+    computed once: it is written, and committed only if the written files hold
+    rows (checking first would run the position reduction twice).
     """
     for feed, batch in staged_batches(raw, as_of).items():
         path = wh.table("staging", feed)
         typed = conform_schema(batch, schemas.LIVE_FEEDS[feed])
-        if not typed.isEmpty():
-            version = versioned.write_version(typed, path)
-            current = wh.spark.read.parquet(versioned.version_path(path, version))
+        folder = versioned.write_version(typed, path, skip_empty=True)
+        if folder is not None:
+            current = wh.spark.read.parquet(versioned.version_path(path, folder))
         else:
             current = versioned.read_latest(wh.spark, path)
         wh.staged[feed] = current if current is not None else _empty(wh.spark, schemas.LIVE_FEEDS[feed])

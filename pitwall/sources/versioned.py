@@ -78,10 +78,14 @@ def write_version(
     options: dict[str, str] | None = None,
     version: str | None = None,
     partition_by: list[str] | None = None,
-) -> str:
+    skip_empty: bool = False,
+) -> str | None:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
-    Returns the folder holding the version.
+    Returns the folder holding the version.  With ``skip_empty``, a write that
+    produced no rows is left uncommitted (None is returned), so the current
+    version stays; the emptiness test reads the written files, so ``df`` is
+    computed once.
     """
     spark = df.sparkSession
     version = version or new_version_name()
@@ -89,6 +93,11 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     folder = write_fresh(writer, path, version)
+    if skip_empty:
+        written = spark.read.schema(df.schema).format(fmt).options(**(options or {})).load(
+            version_path(path, folder))
+        if written.isEmpty():
+            return None
     stamp = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(version, stamp, fmt, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append"

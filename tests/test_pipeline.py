@@ -141,3 +141,11 @@ def test_stage_feed_responses(spark, root):
             f"SELECT count(*) FROM ({sql.reference_sql('session_fetch_status')}) WHERE NOT ok").fetchone()[0],
     }
     assert got == want
+
+
+def test_empty_batches_keep_the_earlier_staging_tables(spark, root, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    first = {r.feed: r.row_count for r in pipeline.ingest_feeds(spark, root, warehouse=warehouse).collect()}
+    again = {r.feed: r.row_count for r in
+             pipeline.ingest_feeds(spark, root, as_of="2010-01-01", warehouse=warehouse).collect()}
+    assert again == first and all(n > 0 for n in first.values())

@@ -141,3 +141,10 @@ def test_retry_after_an_uncommitted_attempt(spark, scratch):
     assert folder != "run-1" and folder.startswith("run-1.")
     assert versioned.has_version(spark, path, "run-1")
     assert [r.x for r in versioned.read_latest(spark, path).collect()] == [1]
+
+
+def test_empty_write_is_left_uncommitted(spark, scratch):
+    path = os.path.join(scratch, "staged")
+    versioned.write_version(spark.createDataFrame([(1,)], "x int"), path)
+    assert versioned.write_version(spark.createDataFrame([], "x int"), path, skip_empty=True) is None
+    assert [r.x for r in versioned.read_latest(spark, path).collect()] == [1]
