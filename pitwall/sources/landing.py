@@ -33,11 +33,10 @@ OVERFLOW_COLUMN = "_overflow"
 def land_csv(df: DataFrame, path: str) -> str | None:
     """Land ``df`` as the current CSV of one feed; an empty batch lands nothing.
 
-    Returns the new version, or None when the batch was empty.
+    Returns the new version's folder, or None when the batch was empty (its
+    write is left uncommitted, so the earlier landing stays current).
     """
-    if df.isEmpty():
-        return None
-    return versioned.write_version(df, path, fmt="csv", options=CSV_OPTIONS)
+    return versioned.write_version(df, path, fmt="csv", options=CSV_OPTIONS, skip_empty=True)
 
 
 def _text_schema(schema: StructType, extra: list[str] | None = None) -> StructType:
