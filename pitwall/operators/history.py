@@ -39,9 +39,10 @@ def _opened(source: DataFrame, columns: list[str], key: str, run_ts: dt.datetime
     ts = _run_literal(run_ts)
     extra = []
     if with_scd_id:
-        # Unique per key and run: a digest of the key text and the run instant.
+        # Unique per key and run: a digest of the key text and the run instant
+        # (epoch microseconds, so it does not depend on the session time zone).
         extra.append(F.md5(F.concat_ws("|", F.coalesce(F.col(key).cast("string"), F.lit("")),
-                                       F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))).alias("scd_id"))
+                                       F.unix_micros(ts).cast("string"))).alias("scd_id"))
     return source.select(
         *columns, *extra,
         ts.alias("updated_at"), ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
