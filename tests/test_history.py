@@ -113,3 +113,18 @@ def test_rerun_with_same_run_time_changes_nothing(spark, odd, scratch):
     before = normalise(spark_rows(a))
     again = history_runs.record_snapshot(spark, path, second, history_runs.FIRST_RUN)
     assert normalise(spark_rows(again)) == before
+
+
+def test_row_ids_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up driver rows, snapshotted under two session time zones.
+    source = _drivers(spark, [{"driver_number": 7, "team_name": "A"}, {"driver_number": None, "team_name": "B"}])
+    ids = {}
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            snap = history.snapshot(None, source, "driver_number", ["driver_number"], RUN1.replace(tzinfo=UTC))
+            ids[zone] = sorted(r.scd_id for r in snap.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert ids["UTC"] == ids["America/New_York"] and len(set(ids["UTC"])) == 2
