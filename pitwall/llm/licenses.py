@@ -55,7 +55,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     longest = known.agg(F.max(F.size("wanted"))).first()[0] or 1
     vocabulary = known.select(F.explode("wanted").alias("shingle")).distinct()
     text = F.col(f"`{text_col}`").cast("string")
-    placed = docs.select(F.monotonically_increasing_id().alias("number"), F.col(f"`{id_col}`").alias("id"), F.posexplode(shingles(text)).alias("word", "shingle"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.col(f"`{id_col}`").alias("id"), text.alias("text"))
+    placed = numbered.select("number", "id", F.posexplode(shingles(F.col("text"))).alias("word", "shingle"))
     window = F.floor(F.col("word") / longest)
     windows = (
         placed.join(vocabulary, "shingle")
