@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.shared import keep
+
 SHINGLE = 5
 
 #: Bands of one MinHash each.  A window that shares only a fifth of its shingles with a
@@ -53,7 +55,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     """
     known = templates.select("license", F.array_distinct(shingles(F.col("text"))).alias("wanted")).where(F.size("wanted") > 0)
     longest = known.agg(F.max(F.size("wanted"))).first()[0] or 1
-    vocabulary = known.select(F.explode("wanted").alias("shingle")).distinct()
+    vocabulary = keep(known.select(F.explode("wanted").alias("shingle")).distinct(), "vocabulary")  # stored, so that Spark knows its size when it chooses the join
     text = F.col(f"`{text_col}`").cast("string")
     numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.col(f"`{id_col}`").alias("id"), text.alias("text"))
     placed = numbered.select("number", "id", F.posexplode(shingles(F.col("text"))).alias("word", "shingle"))
