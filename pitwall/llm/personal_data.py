@@ -83,7 +83,9 @@ def occurrences(text: str | None) -> list[dict]:
     for kind, start, end in [*found, *free]:
         before = text[max(0, start - NEAR) : start].lower().split()[-2:]
         after = text[end : end + NEAR].lower().split()[:1]
-        contexts = [" ".join(before) + " _"] * (len(before) == 2) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+        contexts = [" ".join([*before, "_"])] if len(before) == 2 else []
+        if before and after:
+            contexts.append(" ".join([before[-1], "_", after[0]]))
         made.append({"kind": kind, "start": start, "end": end, "instance": text[start:end].lower(), "contexts": contexts})
     return made
 
