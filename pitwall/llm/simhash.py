@@ -55,8 +55,9 @@ def tree_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
     together, each only along edges within the radius of its own distance.  One
     link per fingerprint that isn't the first of its group is enough to connect it.
     """
-    group = np.arange(len(prints))
-    todo = [(group, group)]
+    everyone = np.arange(len(prints))
+    group = everyone.copy()
+    todo = [(everyone, everyone)]
     while todo:
         members, queries = todo.pop()
         node, rest = members[0], members[1:]
@@ -70,7 +71,7 @@ def tree_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
                 near = queries[np.abs(away - key) <= radius]
                 if len(near):
                     todo.append((rest[keys == key], near))
-    moved = group != np.arange(len(prints))
+    moved = group != everyone
     return prints[moved], prints[group[moved]]
 
 
