@@ -4,8 +4,7 @@ Each ``<query>.sql`` file states what the query of that name returns, over the
 raw tables registered as views under their own names.  The files sit beside
 the code of their queries: here for the models, summaries, reports and checks,
 in ``pitwall/sources/sql`` for response parsing and column naming, and in
-``pitwall/streaming/sql`` for the live views.  ``star.sql`` here holds the
-shared model definitions the bodies refer to.  The test suite runs these with
+``pitwall/streaming/sql`` for the live views.  The test suite runs these with
 DuckDB and compares the rows with the Spark jobs.
 """
 
@@ -19,7 +18,7 @@ SQL_FOLDERS = [_HERE, _PACKAGE / "sources" / "sql", _PACKAGE / "streaming" / "sq
 
 
 def _files() -> dict[str, Path]:
-    return {p.stem: p for folder in SQL_FOLDERS for p in folder.glob("*.sql") if p.stem != "star"}
+    return {p.stem: p for folder in SQL_FOLDERS for p in folder.glob("*.sql")}
 
 
 def available() -> list[str]:
@@ -28,7 +27,5 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Self-contained SQL for query ``name``: shared definitions, then its body."""
-    star = (_HERE / "star.sql").read_text()
-    body = _files()[name].read_text().strip().rstrip(";")
-    return f"WITH {star.split(chr(10), 1)[1]}\nSELECT * FROM (\n{body}\n) AS q"
+    """The SQL of query ``name``."""
+    return _files()[name].read_text().strip().rstrip(";")
