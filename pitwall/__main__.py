@@ -4,8 +4,8 @@
     python -m pitwall weekly_refresh /data/feeds --as-of 2026-07-15 --warehouse /warehouse/racing
 
 Report and model jobs write their result as a new version of the table at
-``--output`` (or print it when no output is given); pipeline jobs write into
-their warehouse and print the summary of what they produced.
+``--output``; pipeline jobs write into their warehouse and print the summary of what
+they produced.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
+    if not args.output and registry[args.job].__module__ == jobs.__name__:
+        parser.error(f"{args.job} needs --output")
+
     spark = build_session(args.master, app_name=f"pitwall-{args.job}")
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
@@ -55,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
         version = versioned.write_version(result, args.output)
         print(f"wrote {args.job} to {args.output} as {version}")
     else:
-        result.show(50, truncate=False)
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
 
 
 if __name__ == "__main__":

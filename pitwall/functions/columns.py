@@ -37,9 +37,10 @@ def iso_date_part(text: str | Column) -> Column:
     """Calendar date of ISO text, read from the text before the first ``T``.
 
     Splitting the text keeps the local date: casting to a timestamp first would
-    move a late-evening local start across midnight.
+    move a late-evening local start across midnight.  A year or month alone is no date.
     """
-    return F.try_to_date(F.split_part(col(text), F.lit("T"), F.lit(1)))
+    day = F.split_part(col(text), F.lit("T"), F.lit(1))
+    return F.when(day.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"), F.try_to_date(day))
 
 
 def iso_time_part(text: str | Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 #: Accuracy of the quantile sketch: rank error is about 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: The distinct-count sketch keeps 2 to this power values: exact below that, and
+#: within about 1 % beyond.
+DISTINCT_BITS = 14
 
 
 def lap_time_quantiles(laps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -25,7 +26,7 @@ def lap_time_quantiles(laps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
     ).select("session_key", "laps", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def distinct_drivers_per_season(drivers: DataFrame, meetings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_drivers_per_season(drivers: DataFrame, meetings: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Approximate count of distinct driver names per season (exact text, nulls ignored).
 
     Meetings are reduced to distinct ``(meeting_key, year)`` first, so repeated
@@ -36,5 +37,5 @@ def distinct_drivers_per_season(drivers: DataFrame, meetings: DataFrame, rsd: fl
         drivers.select("meeting_key", "full_name")
         .join(seasons, "meeting_key", "inner")
         .groupBy("season")
-        .agg(F.approx_count_distinct("full_name", rsd).cast("bigint").alias("drivers"))
+        .agg(F.round(F.theta_sketch_estimate(F.theta_sketch_agg("full_name", bits))).cast("bigint").alias("drivers"))
     )

@@ -72,17 +72,17 @@ def parse_dict_text(c: str | Column, schema: StructType) -> Column:
     return F.from_json(null_if_nan_text(c), schema, DICT_TEXT_OPTIONS)
 
 
+def dict_text_variant(c: str | Column) -> Column:
+    """Dict-literal text with all its keys; ``nan`` (a missing object) gives null."""
+    return F.from_json(null_if_nan_text(c), "variant", DICT_TEXT_OPTIONS)
+
+
 def repair_json_text(results: DataFrame) -> DataFrame:
     """The results' dict texts rewritten as valid JSON objects (``nan`` gives null)."""
-    objects = {
-        "driver_json": ("Driver", DRIVER_OBJECT),
-        "constructor_json": ("Constructor", CONSTRUCTOR_OBJECT),
-        "time_json": ("Time", TIME_OBJECT),
-        "fastestlap_json": ("FastestLap", FASTEST_LAP_OBJECT),
-    }
+    objects = {"driver_json": "Driver", "constructor_json": "Constructor", "time_json": "Time", "fastestlap_json": "FastestLap"}
     return results.select(
         "season", "round", "number",
-        *[F.to_json(parse_dict_text(src, schema)).alias(out) for out, (src, schema) in objects.items()],
+        *[F.to_json(dict_text_variant(src)).alias(out) for out, src in objects.items()],
     )
 
 
@@ -123,6 +123,7 @@ def flatten_schedule(schedule: DataFrame) -> DataFrame:
         "season", "round", "url",
         F.col("raceName").alias("racename"),
         circuit.alias("circuit"),
+        F.to_json(F.variant_get(dict_text_variant("Circuit"), "$.Location", "variant")).alias("circuit_location"),
         F.col("date").alias("race_date"),
         F.col("time").alias("race_time"),
         *[parse_dict_text(src, SESSION_OBJECT)["date"].alias(out) for out, src in session_dates.items()],
@@ -131,7 +132,7 @@ def flatten_schedule(schedule: DataFrame) -> DataFrame:
         F.col("circuit.circuitId").alias("circuit_id"),
         F.col("circuit.url").alias("circuit_url"),
         F.col("circuit.circuitName").alias("circuit_name"),
-        F.to_json("circuit.Location").alias("circuit_location"),
+        "circuit_location",
         "race_date", "race_time", *session_dates,
     )
 
@@ -284,24 +285,14 @@ def last_completed_round(schedule: DataFrame, as_of: dt.date | str) -> DataFrame
     )
 
 
-#: Rounds requested for a finished season of the archival provider.
-ROUNDS_PER_SEASON = 24
-
-
-def results_request_grid(
-    schedule: DataFrame, as_of: dt.date | str, rounds_per_season: int = ROUNDS_PER_SEASON
-) -> DataFrame:
+def results_request_grid(schedule: DataFrame, as_of: dt.date | str) -> DataFrame:
     """The (season, round) result requests to send to the archival provider.
 
-    Every round 1..``rounds_per_season`` of each earlier season in the calendar,
-    and this season's rounds up to its last completed one.  The grid is an
-    ``explode`` of a ``sequence`` per season, so it is built on the executors.
+    Every round that the calendar lists for an earlier season, and this season's
+    rounds up to its last completed one.
     """
     day = as_date(as_of)
-    past = (
-        schedule.filter(F.col("season") < day.year).select("season").distinct()
-        .select("season", F.explode(F.sequence(F.lit(1), F.lit(rounds_per_season))).alias("round"))
-    )
+    past = schedule.filter((F.col("season") < day.year) & F.col("round").isNotNull()).select("season", "round").distinct()
     current = last_completed_round(schedule, day).select(
         "season", F.explode(F.sequence(F.lit(1), F.col("round"))).alias("round")
     )

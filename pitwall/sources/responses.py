@@ -27,10 +27,12 @@ def json_records(body: str | Column, schema: StructType) -> Column:
 
     Reading leaves as text keeps quoted numbers (``"44"``) and bare numbers
     alike; :func:`typed_records` converts them to the declared types.  A missing
-    field gives null and extra fields are ignored.
+    field gives null and extra fields are ignored.  A body that isn't an array, such
+    as an error object, holds no records.
     """
+    text = F.col(body) if isinstance(body, str) else body
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    return F.from_json(body, ArrayType(text_schema))
+    return F.when(text.rlike(r"^\s*\["), F.from_json(text, ArrayType(text_schema)))
 
 
 def typed_records(
@@ -76,6 +78,16 @@ def weather_from_responses(responses: DataFrame) -> DataFrame:
     return records_from_responses(responses, "weather", schemas.WEATHER_INFO)
 
 
+def laps_from_responses(responses: DataFrame) -> DataFrame:
+    """Lap rows (one per car and lap) from the laps responses."""
+    return records_from_responses(responses, "laps", schemas.LAPS_DATA)
+
+
+def positions_from_responses(responses: DataFrame) -> DataFrame:
+    """Position events from the position responses."""
+    return records_from_responses(responses, "position", schemas.POSITION_DATA)
+
+
 def fetch_status(sessions: DataFrame, responses: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Attempts, final status and error of each race session's requests.
 

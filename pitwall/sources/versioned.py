@@ -3,7 +3,8 @@
 A table lives in a folder.  Every write goes to a new version sub-folder, and
 only after Spark has committed it is one line appended to the folder's
 ``_manifest`` (a JSON table, appended with a new part file per commit).  Readers
-resolve the latest version listed in the manifest, so they see the old table or
+resolve the latest version listed in the manifest, by its commit number and not by
+any machine's clock, so they see the old table or
 the new one, never a mix, and a write that fails part-way leaves an unlisted
 folder that nobody reads.  Earlier versions stay where they are; a job never
 removes files it did not make in the same run.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "version string, committed_at timestamp, format string, folder string"
+MANIFEST_SCHEMA = "version string, committed_at timestamp, format string, folder string, number bigint"
 
 
 def new_version_name() -> str:
@@ -43,7 +44,7 @@ def latest_version(spark: SparkSession, path: str) -> tuple[str, str] | None:
     listed = versions(spark, path)
     if listed is None:
         return None
-    row = listed.orderBy(F.desc("committed_at"), F.desc("version")).select(
+    row = listed.orderBy(F.desc_nulls_last("number"), F.desc("committed_at"), F.desc("version")).select(
         F.coalesce("folder", "version").alias("folder"), "format").first()
     return (row["folder"], row["format"]) if row else None
 
@@ -99,7 +100,9 @@ def write_version(
         if written.isEmpty():
             return None
     stamp = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(version, stamp, fmt, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+    listed = versions(spark, path)
+    number = (listed.agg(F.max("number")).first()[0] or 0) + 1 if listed is not None else 1
+    spark.createDataFrame([(version, stamp, fmt, folder, number)], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(f"{path}/{MANIFEST}")
     return folder

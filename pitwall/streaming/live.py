@@ -1,14 +1,13 @@
 """Live timing with Structured Streaming.
 
 Each live view is a streaming query whose state Spark keeps in its state store
-between micro-batches, written through ``foreachBatch`` into a versioned table
-(see :mod:`pitwall.sources.versioned`):
+between micro-batches, written through ``foreachBatch`` into a table of changes
+(see :mod:`pitwall.sources.changes`):
 
 * the query's checkpoint records which input files each batch read and the
   aggregation state after it, so a restart resumes where it stopped;
-* the sink writes the version of batch ``N`` under the name ``batch-N`` and
-  skips a batch whose version is already committed, so a batch replayed after a
-  failure is applied once.
+* the sink appends each batch's changed rows with its number and readers take the
+  newest row of each key, so a batch replayed after a failure changes nothing.
 
 Rows may arrive in any order over many batches, late and repeated ones
 included; the aggregates (max over an ordering struct, min, counts, sets) are
@@ -18,45 +17,26 @@ equals the batch computation over all rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall import schemas
 from pitwall.operators import ingest, models, summaries
-from pitwall.sources import responses, versioned
-from pitwall.sources.bucketed import BUCKET, BucketedTable
+from pitwall.sources import responses
+from pitwall.sources.changes import BATCH, append_changes, newest, read_changes
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files that arrive under ``path``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
-
-
-def batch_version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
-
-
-def upsert_sink(spark: SparkSession, table_path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's rows by ``keys``.
-
-    Rows of the batch replace the table's rows with the same key (null keys
-    match null keys).  The table is bucketed on the key, so a batch reads and
-    rewrites only the buckets it touches, committed as the batch's version.
-    """
-    table = BucketedTable(spark, table_path, keys)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_version(batch_id), batch_id)
-
-    return apply
+def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive under ``path``, as many a batch as Spark takes unless told."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 #: State store for the streaming aggregations: RocksDB keeps large state off
@@ -162,14 +142,13 @@ def run_keyed_view(
     checkpoint: str,
     output_mode: str = "update",
 ) -> DataFrame:
-    """Run a live view into a table upserted by ``keys``; return the table.
+    """Run a live view into a table of changes by ``keys``; return its newest rows.
 
     ``update`` emits a key whenever its aggregate changes; ``append`` (for a
     view with a watermark) emits each window once, when the watermark passes it.
     """
-    run_to_completion(view, upsert_sink(spark, out_path, keys), checkpoint, output_mode)
-    table = BucketedTable(spark, out_path, keys).read(view.schema)
-    return table if table is not None else spark.createDataFrame([], view.schema)
+    run_to_completion(view, lambda batch, batch_id: append_changes(batch, out_path, batch_id), checkpoint, output_mode)
+    return newest(read_changes(spark, out_path, view.schema), keys)
 
 
 def run_live_driver_standings(
@@ -182,81 +161,55 @@ def run_live_driver_standings(
 ) -> DataFrame:
     """Standings kept current as position events arrive.
 
-    The stream maintains final positions (upserted by meeting and position);
-    after each batch the standings are recomputed whole from them and the fixed
-    dimensions, and written as that batch's version.
+    The stream appends changed final positions; after each batch the standings are
+    recomputed whole from the newest of them and the fixed dimensions, and appended
+    as a snapshot under an identifier of their own.  The result is the last snapshot.
     """
     positions_path, standings_path = f"{work}/final_positions", f"{work}/driver_standings"
     dim_meeting, dim_driver = models.dim_meeting(meetings), models.dim_driver(drivers)
-    positions = BucketedTable(spark, positions_path, ["meeting_key", "position"])
+
+    def standings() -> DataFrame:
+        finals = newest(read_changes(spark, positions_path, schemas.POSITION_DATA), ["meeting_key", "position"])
+        return summaries.driver_standings(models.race_result(finals), dim_meeting, dim_driver)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        positions.upsert(batch, version, batch_id)
-        if versioned.has_version(spark, standings_path, version):
-            return
-        finals = positions.read(schemas.POSITION_DATA)
-        if finals is None:
-            finals = spark.createDataFrame([], schemas.POSITION_DATA)
-        standings = summaries.driver_standings(models.race_result(finals), dim_meeting, dim_driver)
-        versioned.write_version(standings, standings_path, version=version)
+        append_changes(batch.select(schemas.POSITION_DATA.fieldNames()), positions_path, batch_id)
+        append_changes(standings().withColumn("_attempt", F.lit(uuid.uuid4().hex)), standings_path, batch_id)
 
     run_to_completion(live_final_positions(events, sessions), apply, f"{work}/_checkpoint")
-    result = versioned.read_latest(spark, standings_path)
-    if result is None:
-        no_positions = spark.createDataFrame([], schemas.POSITION_DATA)
-        return summaries.driver_standings(models.race_result(no_positions), dim_meeting, dim_driver)
-    return result
+    written = StructType([*standings().schema.fields, StructField("_attempt", StringType())])
+    snapshots = read_changes(spark, standings_path, written)
+    last = snapshots.agg(F.max(F.struct(BATCH, "_attempt")).alias("last")).first()["last"]
+    if last is None:
+        return standings()
+    return snapshots.filter((F.col(BATCH) == last[0]) & (F.col("_attempt") == last[1])).drop(BATCH, "_attempt")
 
 
-APPLIED_SCHEMA = schemas.flat_schema("session_key bigint, fetched_at timestamp, request_id bigint, body string")
+FAILED_SCHEMA = schemas.flat_schema("request_id bigint, session_key bigint, fetched_at timestamp, http_status int, error string")
 
 
 def run_response_upsert(spark: SparkSession, stream: DataFrame, work: str, endpoint: str = "weather") -> DataFrame:
-    """Streaming ingest of raw responses: per session, apply only a successful
-    response later (fetch time, then request id) than the one already applied,
-    replacing all of that session's rows; quarantine failures with their error.
-
-    The applied responses (one per session, newer wins) and the staged rows
-    parsed from them are bucketed on the session key, so a batch rewrites only
-    the buckets of the sessions it carries; failures go to a quarantine table.
-    Each table commits the batch's version once.
+    """Streaming ingest of raw responses: the rows of each session's latest successful one.
+
+    Every successful response is appended as one row with its records in an array, so
+    a replay can't double them, and readers take the latest by fetch time and request
+    id.  Failures are appended to a quarantine table; see :func:`failed_responses`.
     """
     schema = schemas.WEATHER_INFO if endpoint == "weather" else schemas.DRIVERS_DATA
-    applied = BucketedTable(spark, f"{work}/applied_responses", ["session_key"])
-    staged = BucketedTable(spark, f"{work}/staged", ["session_key"])
-    quarantine_path = f"{work}/quarantine"
+    records = responses.json_records("body", schema).alias("records")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
         mine = batch.filter(F.col("endpoint") == endpoint)
-        ok = mine.filter((F.col("http_status") == 200) & F.col("body").isNotNull()).select(
-            "session_key", "fetched_at", "request_id", "body")
-        if not applied.has_version(version) or not staged.has_version(version):
-            incoming = ok.withColumn(BUCKET, applied.bucket_of()).persist()
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if touched:
-                current = applied.read_buckets(APPLIED_SCHEMA, touched)
-                both = incoming if current is None else current.unionByName(incoming)
-                merged = both.groupBy("session_key").agg(
-                    F.max(F.struct("fetched_at", "request_id", "body")).alias("c")
-                ).select("session_key", "c.fetched_at", "c.request_id", "c.body").withColumn(
-                    BUCKET, applied.bucket_of()).persist()
-                if not applied.has_version(version):
-                    applied.commit(merged, touched, version, batch_id)
-                if not staged.has_version(version):
-                    records = merged.select(BUCKET, F.explode(responses.json_records("body", schema)).alias("rec"))
-                    rows = responses.typed_records(records, schema, keep=[BUCKET])
-                    staged.commit(rows, touched, version, batch_id)
-                merged.unpersist()
-            incoming.unpersist()
-        if not versioned.has_version(spark, quarantine_path, version):
-            failed = mine.filter((F.col("http_status") != 200) | F.col("body").isNull()).select(
-                "request_id", "session_key", "fetched_at", "http_status", "error").distinct()
-            earlier = versioned.read_latest(spark, quarantine_path)
-            log = failed if earlier is None else earlier.unionByName(failed).distinct()
-            versioned.write_version(log, quarantine_path, version=version)
+        good = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+        append_changes(mine.filter(good).select("session_key", "fetched_at", "request_id", records), f"{work}/applied", batch_id)
+        append_changes(mine.filter(~good).select(FAILED_SCHEMA.fieldNames()), f"{work}/quarantine", batch_id)
 
     run_to_completion(stream, apply, f"{work}/_checkpoint", output_mode="append")
-    rows = staged.read(schema)
-    return rows if rows is not None else spark.createDataFrame([], schema)
+    applied = StructType([*stream.select("session_key", "fetched_at", "request_id", records).schema.fields])
+    latest = read_changes(spark, f"{work}/applied", applied).groupBy("session_key").agg(F.max_by("records", F.struct("fetched_at", "request_id")).alias("records"))
+    return responses.typed_records(latest.select(F.explode("records").alias("rec")), schema)
+
+
+def failed_responses(spark: SparkSession, work: str) -> DataFrame:
+    """Failed requests that :func:`run_response_upsert` set apart, each once."""
+    return read_changes(spark, f"{work}/quarantine", FAILED_SCHEMA).drop(BATCH).distinct()

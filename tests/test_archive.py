@@ -205,9 +205,23 @@ def test_results_request_grid(spark, root):
     as_of = dt.date(2026, 7, 15)
     got = {(r.season, r.round): r.url for r in archive.results_request_grid(
         jobs.Feeds(spark, root).season_schedule, as_of).collect()}
-    past = {r["season"] for r in rows if r["season"] is not None and r["season"] < 2026}
+    past = {(r["season"], r["round"]) for r in rows if r["season"] is not None and r["round"] is not None and r["season"] < 2026}
     done = [r for r in rows if r["season"] == 2026 and r["date"] is not None and r["date"] < as_of]
     last = max(done, key=lambda r: (r["date"], r["round"]))["round"] if done else 0
-    want = {(s, n) for s in past for n in range(1, 25)} | {(2026, n) for n in range(1, last + 1)}
+    want = past | {(2026, n) for n in range(1, last + 1)}
     assert set(got) == want
     assert got[(2025, 3)] == "/2025/3/results.json"
+
+
+def test_request_grid_follows_a_long_calendar(spark):
+    # A made-up past season of 25 rounds.
+    calendar = spark.createDataFrame([(2020, n, dt.date(2020, 3, n)) for n in range(1, 26)], "season int, round int, date date")
+    assert archive.results_request_grid(calendar, "2021-01-01").count() == 25
+
+
+def test_dict_text_keeps_every_key(spark):
+    # Made-up objects with a key beyond the declared ones.
+    text = "{'driverId': 'x', 'nickname': \"O'Ne\"}"
+    rows = spark.createDataFrame([(2020, 1, 5, text, "nan", "nan", "nan")], "season int, round int, number int, Driver string, Constructor string, Time string, FastestLap string")
+    got = archive.repair_json_text(rows).first()
+    assert json.loads(got.driver_json) == {"driverId": "x", "nickname": "O'Ne"} and got.time_json is None

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import sql
-from pitwall.sources.bucketed import BucketedTable
+from pitwall.plans import jobs
+from pitwall.sources import changes
 from pitwall.sources.tables import read_table
 from pitwall.streaming import live
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, normalise, spark_rows
 
 FILES = 6
 
@@ -32,10 +33,10 @@ def _write_arrivals(spark, root, table, folder, parts):
 def _run_in_two_starts(spark, root, table, scratch, build_and_run):
     folder = os.path.join(scratch, "arrivals")
     _write_arrivals(spark, root, table, folder, [0, 1, 2])
-    stream = live.read_arrivals(spark, folder, schemas.TABLES[table])
+    stream = live.read_arrivals(spark, folder, schemas.TABLES[table], 1)
     build_and_run(stream)
     _write_arrivals(spark, root, table, folder, [3, 4, 5])
-    stream = live.read_arrivals(spark, folder, schemas.TABLES[table])
+    stream = live.read_arrivals(spark, folder, schemas.TABLES[table], 1)
     return build_and_run(stream)
 
 
@@ -53,7 +54,7 @@ def test_live_final_positions(spark, root, scratch):
     sessions = read_table(spark, root, "session_info")
     run = _keyed(spark, scratch, lambda s: live.live_final_positions(s, sessions), ["meeting_key", "position"])
     result = _run_in_two_starts(spark, root, "position_data", scratch, run)
-    assert_same_rows(result, sql.reference_sql("live_final_positions"), root)
+    assert normalise(spark_rows(result)) == normalise(spark_rows(jobs.final_positions(spark, root)))
 
 
 def test_live_car_positions(spark, root, scratch):
@@ -82,76 +83,57 @@ def test_live_driver_standings(spark, root, scratch):
         return live.run_live_driver_standings(spark, stream, *statics, work)
 
     result = _run_in_two_starts(spark, root, "position_data", scratch, run)
-    assert_same_rows(result, sql.reference_sql("live_driver_standings"), root)
+    assert normalise(spark_rows(result)) == normalise(spark_rows(jobs.driver_standings(spark, root)))
 
 
 def test_streaming_response_upsert(spark, root, scratch):
     work = os.path.join(scratch, "work")
     result = _run_in_two_starts(spark, root, "feed_responses", scratch,
                                 lambda stream: live.run_response_upsert(spark, stream, work))
-    assert_same_rows(result, sql.reference_sql("streaming_response_upsert"), root)
-    quarantine = spark.read.parquet(work + "/quarantine/" + _latest(spark, work + "/quarantine"))
+    assert normalise(spark_rows(result)) == normalise(spark_rows(jobs.weather_from_responses(spark, root)))
+    quarantine = live.failed_responses(spark, work)
     failed = read_table(spark, root, "feed_responses").filter(
         (F.col("endpoint") == "weather") & ((F.col("http_status") != 200) | F.col("body").isNull()))
     assert quarantine.count() == failed.select("request_id").distinct().count()
 
 
-def _latest(spark, path):
-    from pitwall.sources import versioned
-    return versioned.latest_version(spark, path)[0]
-
-
-def test_batch_touches_only_its_buckets(spark, scratch):
-    # Made-up keyed rows: a second batch with one key rewrites one bucket only.
-    table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], buckets=16)
-    table.upsert(spark.createDataFrame([(k, "a") for k in range(100)], "k int, v string"), "batch-0")
-    table.upsert(spark.createDataFrame([(7, "b")], "k int, v string"), "batch-1")
-    rows = {r.k: r.v for r in table.read(spark.createDataFrame([], "k int, v string").schema).collect()}
-    assert len(rows) == 100 and rows[7] == "b" and rows[8] == "a"
-    written = [d for d in os.listdir(os.path.join(scratch, "t", "batch-1")) if d.startswith("_bucket=")]
-    assert len(written) == 1
-
-
-def test_manifest_generations_carry_owners_forward(spark, scratch):
-    # Made-up keyed rows over seven commits with two commits per generation:
-    # keys written only in early generations must still read back.
-    path = os.path.join(scratch, "t")
-    table = BucketedTable(spark, path, ["k"], buckets=8, generation_size=2)
+def test_interrupted_and_replayed_batches_change_nothing(spark, scratch):
+    # Made-up rows; the second batch fails on its first write, after one of its rows.
+    source, out, checkpoint = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    schema = spark.createDataFrame([], "k int, v int").schema
+    for rows in ([(1, 1), (2, 1)], [(2, 5), (None, 3)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+    failing = [True]
+
+    def sink(batch, batch_id):
+        if batch_id and failing:
+            failing.clear()
+            changes.append_changes(batch.limit(1), out, batch_id)
+            raise RuntimeError("lost")
+        changes.append_changes(batch, out, batch_id)
+
+    def run():
+        stream = live.read_arrivals(spark, source, schema, 1)
+        live.run_to_completion(stream.groupBy("k").agg(F.max("v").alias("v")), sink, checkpoint)
+
+    with pytest.raises(Exception, match="lost"):
+        run()
+    run()
+    sink(spark.createDataFrame([(2, 5)], schema), 1)
+    assert {tuple(r) for r in changes.newest(changes.read_changes(spark, out, schema), ["k"]).collect()} == {(1, 1), (2, 5), (None, 3)}
+    changes.compact(spark, out, schema, ["k"], out + "-compact")
+    assert changes.read_changes(spark, out + "-compact", schema).count() == 3
+
+
+def test_a_small_batch_writes_only_its_rows(spark, scratch):
+    # Made-up keyed rows.
+    out = os.path.join(scratch, "t")
     schema = spark.createDataFrame([], "k int, v string").schema
-    table.upsert(spark.createDataFrame([(k, "first") for k in range(20)], schema), "batch-0", 0)
-    for seq in range(1, 7):
-        table.upsert(spark.createDataFrame([(seq, f"from {seq}")], schema), f"batch-{seq}", seq)
-    rows = {r.k: r.v for r in table.read(schema).collect()}
-    assert len(rows) == 20 and rows[0] == "first" and rows[6] == "from 6" and rows[19] == "first"
-    generations = sorted(os.listdir(os.path.join(path, "_manifest")))
-    assert generations == ["g=00000000", "g=00000001", "g=00000002", "g=00000003"]
-    assert table.has_version("batch-6")
-    table.upsert(spark.createDataFrame([(6, "again")], schema), "batch-6", 6)
-    assert {r.k: r.v for r in table.read(schema).collect()}[6] == "from 6"
-
-
-def test_batch_replayed_after_an_uncommitted_attempt(spark, scratch):
-    # A made-up leftover folder of batch 0 from an attempt that died before its
-    # commit: the replay commits beside it and the leftover is never read.
-    out = os.path.join(scratch, "out")
-    table = BucketedTable(spark, out, ["k"], buckets=4)
-    leftover = spark.createDataFrame([(1, "junk", 0)], "k int, v string, _bucket int")
-    leftover.write.partitionBy("_bucket").parquet(os.path.join(out, "batch-0"))
-    table.upsert(spark.createDataFrame([(1, "a")], "k int, v string"), "batch-0")
-    rows = table.read(spark.createDataFrame([], "k int, v string").schema).collect()
-    assert [(r.k, r.v) for r in rows] == [(1, "a")]
-
-
-def test_replayed_batch_is_applied_once(spark, scratch):
-    # Made-up rows: the same batch id delivered twice must not double anything.
-    out = os.path.join(scratch, "out")
-    sink = live.upsert_sink(spark, out, ["k"])
-    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    sink(batch, 0)
-    sink(spark.createDataFrame([(1, "z")], "k int, v string"), 0)
-    sink(spark.createDataFrame([(2, "c"), (None, "n")], "k int, v string"), 1)
-    rows = sorted(BucketedTable(spark, out, ["k"]).read(batch.schema).collect(), key=lambda r: (r.k is None, r.k))
-    assert [(r.k, r.v) for r in rows] == [(1, "a"), (2, "c"), (None, "n")]
+    changes.append_changes(spark.createDataFrame([(k, "a") for k in range(100)], schema), out, 0)
+    changes.append_changes(spark.createDataFrame([(7, "b")], schema), out, 1)
+    everything = changes.read_changes(spark, out, schema)
+    assert everything.count() == 101
+    assert {r.k for r in changes.newest(everything, ["k"]).collect() if r.v == "b"} == {7}
 
 
 def test_weather_windows_with_a_watermark_emit_completed_windows(spark, scratch):
