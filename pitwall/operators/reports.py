@@ -78,8 +78,8 @@ def team_colour_lookup(colours: DataFrame) -> DataFrame:
 def season_points_reconciliation(
     driver_standings: DataFrame,
     constructor_standings: DataFrame,
-    driver_cumulative: DataFrame,
-    constructor_cumulative: DataFrame,
+    driver_rounds: DataFrame,
+    team_rounds: DataFrame,
 ) -> DataFrame:
     """Per season, whether driver totals, team totals and final running totals agree.
 
@@ -90,13 +90,10 @@ def season_points_reconciliation(
         F.sum("total_points").alias("v")).withColumn("k", F.lit("driver_points"))
     team_points = constructor_standings.groupBy("season").agg(
         F.sum("total_points").alias("v")).withColumn("k", F.lit("team_points"))
-    driver_running = (
-        driver_cumulative.groupBy("season", "full_name").agg(F.max("cumulative_points").alias("m"))
-        .groupBy("season").agg(F.sum("m").alias("v")).withColumn("k", F.lit("driver_running"))
-    )
-    team_running = (
-        constructor_cumulative.groupBy("season", "team_name").agg(F.max("cumulative_points").alias("m"))
-        .groupBy("season").agg(F.sum("m").alias("v")).withColumn("k", F.lit("team_running"))
+    # Points are never negative, so the last running totals add up to the season's points.
+    driver_running, team_running = (
+        running.groupBy("season").agg(F.sum("points").alias("v")).withColumn("k", F.lit(name))
+        for name, running in (("driver_running", driver_rounds), ("team_running", team_rounds))
     )
     parts = driver_points.unionByName(team_points).unionByName(driver_running).unionByName(team_running)
     keys = ["driver_points", "team_points", "driver_running", "team_running"]

@@ -48,17 +48,24 @@ def driver_standings(results: DataFrame, meetings: DataFrame, drivers: DataFrame
     and the output carries the dimension's number and names, so unknown drivers
     show nulls and merge when their totals are equal.
     """
-    r = results.select("meeting_key", "driver_number", "points").distinct()
-    joined = r.join(_meeting_side(meetings), "meeting_key", "left").join(
-        _driver_side(drivers), F.col("driver_number") == F.col("d_driver_number"), "left"
+    points = (
+        results.select("meeting_key", "driver_number", "points").distinct()
+        .join(_meeting_side(meetings), "meeting_key", "left")
+        .groupBy("season", F.col("driver_number").alias("number")).agg(F.sum("points").alias("points"))
+    )
+    names = _driver_side(drivers)
+    matches = names.groupBy(F.col("d_driver_number").alias("number")).agg(F.count(F.lit(1)).alias("matches"))
+    totals = (
+        points.join(matches, "number", "left")
+        .join(names, F.col("number") == F.col("d_driver_number"), "left")
+        .select(
+            "season", "full_name",
+            F.col("d_driver_number").alias("driver_number"),
+            "team_name", "country_code", "headshot_url",
+            (F.col("points") * F.coalesce("matches", F.lit(1))).cast("bigint").alias("total_points"),
+        )
+        .distinct()
     )
-    per_driver = Window.partitionBy("driver_number", "season")
-    totals = joined.select(
-        "season", "full_name",
-        F.col("d_driver_number").alias("driver_number"),
-        "team_name", "country_code", "headshot_url",
-        F.sum("points").over(per_driver).cast("bigint").alias("total_points"),
-    ).distinct()
     return totals.withColumn("rank", _season_dense_rank("total_points"))
 
 
@@ -90,17 +97,22 @@ def driver_round_points(results: DataFrame, meetings: DataFrame, drivers: DataFr
     return joined.select("round", "race_date", "full_name", "team_name", "points", "season").distinct()
 
 
-def _running_total(df: DataFrame, by: str) -> F.Column:
-    # Default RANGE frame: rows on one date share a total, and rows without a
-    # date (sorted last) get the whole group's total.
-    order = Window.partitionBy(by, "season").orderBy(F.asc_nulls_last("race_date"))
-    return F.sum("points").over(order).cast("bigint")
+def _with_running_total(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` with the points of ``by`` in the season up to each row's date.
+
+    Rows on one date share a total, and rows without a date get the whole season's.
+    The points are summed by date first, so the window sees a year's days at most.
+    """
+    days = rows.groupBy(F.col(by).alias("_by"), F.col("season").alias("_season"), F.col("race_date").alias("_date")).agg(F.sum("points").alias("_points"))
+    order = Window.partitionBy("_by", "_season").orderBy(F.asc_nulls_last("_date"))
+    running = days.select("_by", "_season", "_date", F.sum("_points").over(order).cast("bigint").alias("cumulative_points"))
+    same = F.col(by).eqNullSafe(F.col("_by")) & F.col("season").eqNullSafe(F.col("_season")) & F.col("race_date").eqNullSafe(F.col("_date"))
+    return rows.join(running, same).select(*rows.columns, "cumulative_points")
 
 
 def driver_cumulative_pts(results: DataFrame, meetings: DataFrame, drivers: DataFrame) -> DataFrame:
     """Running points total of each driver name through a season, by race date."""
-    rows = driver_round_points(results, meetings, drivers)
-    return rows.withColumn("cumulative_points", _running_total(rows, "full_name"))
+    return _with_running_total(driver_round_points(results, meetings, drivers), "full_name")
 
 
 def team_round_points(results: DataFrame, meetings: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -116,11 +128,8 @@ def team_round_points(results: DataFrame, meetings: DataFrame, drivers: DataFram
 
 def constructor_cumulative_pts(results: DataFrame, meetings: DataFrame, drivers: DataFrame) -> DataFrame:
     """Running points total of each team through a season, by race date."""
-    rows = team_round_points(results, meetings, drivers)
-    return rows.select(
-        "round", "race_date", "team_name", "points", "season",
-        _running_total(rows, "team_name").alias("cumulative_points"),
-    )
+    rows = _with_running_total(team_round_points(results, meetings, drivers), "team_name")
+    return rows.select("round", "race_date", "team_name", "points", "season", "cumulative_points")
 
 
 def latest_race(meetings: DataFrame, as_of: dt.date | str) -> DataFrame:

@@ -41,16 +41,28 @@ def run_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date
 class Star:
     """The models built straight from the raw feeds under one root.
 
-    Each property is a lazy DataFrame; nothing runs until an action.
+    Each property is a lazy DataFrame; nothing runs until an action.  With a season,
+    and perhaps a round, the facts hold that part only: events and laps of other
+    meetings are dropped before they are reduced.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, season: int | None = None, round_number: int | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, root)
+        self.season = season
+        self.round_number = round_number
+
+    def _asked_for(self, feed: DataFrame) -> DataFrame:
+        if self.season is None:
+            return feed
+        meetings = self.dim_meeting.filter(F.col("season") == self.season)
+        if self.round_number is not None:
+            meetings = meetings.filter(F.col("round") == self.round_number)
+        return feed.join(meetings.select("meeting_key").distinct(), "meeting_key", "left_semi").select(feed.columns)
 
     @cached_property
     def final_positions(self) -> DataFrame:
-        return ingest.final_positions(self.feeds.position_data, self.feeds.session_info)
+        return ingest.final_positions(self._asked_for(self.feeds.position_data), self.feeds.session_info)
 
     @cached_property
     def race_result(self) -> DataFrame:
@@ -71,7 +83,7 @@ class Star:
 
     @cached_property
     def fastest_lap(self) -> DataFrame:
-        return models.fastest_lap(self.feeds.laps_data)
+        return models.fastest_lap(self._asked_for(self.feeds.laps_data))
 
     @cached_property
     def laps_fact(self) -> DataFrame:
@@ -204,12 +216,13 @@ def meetings_this_season(spark: SparkSession, root: str) -> DataFrame:
     return summaries.meetings_this_season(Star(spark, root).dim_meeting)
 
 
-def latest_race_result(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return summaries.latest_race_result(*Star(spark, root).points_inputs(), run_date(spark, as_of))
+def latest_race_result(spark: SparkSession, root: str, as_of=None, round_number: int | None = None) -> DataFrame:
+    day = run_date(spark, as_of)
+    return summaries.latest_race_result(*Star(spark, root, day.year, round_number).points_inputs(), day)
 
 
-def latest_fastest_lap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    star = Star(spark, root)
+def latest_fastest_lap(spark: SparkSession, root: str, as_of=None, round_number: int | None = None) -> DataFrame:
+    star = Star(spark, root, run_date(spark, as_of).year, round_number)
     return summaries.latest_fastest_lap(
         star.fastest_lap, star.dim_driver, star.dim_meeting, run_date(spark, as_of)
     )
@@ -222,19 +235,21 @@ def latest_round_only(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # -- reports ---------------------------------------------------------------
 
 def driver_leaderboard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return reports.driver_leaderboard(driver_standings(spark, root), run_date(spark, as_of).year)
+    year = run_date(spark, as_of).year
+    return reports.driver_leaderboard(summaries.driver_standings(*Star(spark, root, year).points_inputs()), year)
 
 
 def constructor_leaderboard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return reports.constructor_leaderboard(constructor_standings(spark, root), run_date(spark, as_of).year)
+    year = run_date(spark, as_of).year
+    return reports.constructor_leaderboard(summaries.constructor_standings(*Star(spark, root, year).points_inputs()), year)
 
 
 def round_classification(spark: SparkSession, root: str, as_of=None, round_number: int = DEFAULT_ROUND) -> DataFrame:
-    return reports.round_classification(latest_race_result(spark, root, as_of), round_number)
+    return reports.round_classification(latest_race_result(spark, root, as_of, round_number), round_number)
 
 
 def round_fastest_laps(spark: SparkSession, root: str, as_of=None, round_number: int = DEFAULT_ROUND) -> DataFrame:
-    return reports.round_fastest_laps(latest_fastest_lap(spark, root, as_of), round_number)
+    return reports.round_fastest_laps(latest_fastest_lap(spark, root, as_of, round_number), round_number)
 
 
 def meeting_by_name(
@@ -258,8 +273,8 @@ def season_points_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_points_reconciliation(
         summaries.driver_standings(*inputs),
         summaries.constructor_standings(*inputs),
-        summaries.driver_cumulative_pts(*inputs),
-        summaries.constructor_cumulative_pts(*inputs),
+        summaries.driver_round_points(*inputs),
+        summaries.team_round_points(*inputs),
     )
 
 

@@ -41,8 +41,8 @@ def test_clean_season_adds_up(spark):
     assert sorted(r.p for r in per_race) == [101, 101, 101]
     recon = reports.season_points_reconciliation(
         summaries.driver_standings(results, dim_m, dim_d), summaries.constructor_standings(results, dim_m, dim_d),
-        summaries.driver_cumulative_pts(results, dim_m, dim_d),
-        summaries.constructor_cumulative_pts(results, dim_m, dim_d)).collect()
+        summaries.driver_round_points(results, dim_m, dim_d),
+        summaries.team_round_points(results, dim_m, dim_d)).collect()
     assert [(r.season, r.driver_points, r.agree) for r in recon] == [(2030, 303, True)]
 
 
