@@ -307,11 +307,11 @@ def stage_feed_responses(spark: SparkSession, root: str, as_of=None, warehouse:
 
 
 def scan_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Land the six feeds as CSV objects and scan the landing area."""
+    """Land the six feeds as CSV objects and stage each as a table."""
     wh = _warehouse(spark, "scan_landing", warehouse)
     for feed, df in Feeds(spark, root).live().items():
         landing.land_csv(df, wh.table("landing", f"{feed}.csv"))
-    return landing.scan_landing(spark, f"{wh.path}/landing")
+    return landing.scan_landing(spark, f"{wh.path}/landing", f"{wh.path}/staged")
 
 
 def export_csv(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:

@@ -25,9 +25,12 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Text may hold line breaks.  Such files can't be split, so their size is bounded.
+    "multiLine": "true",
+    "maxRecordsPerFile": "500000",
 }
 
-OVERFLOW_COLUMN = "_overflow"
+MALFORMED_COLUMN = "_malformed"
 
 
 def land_csv(df: DataFrame, path: str) -> str | None:
@@ -68,19 +71,22 @@ def read_landed_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 def scan_csv_tolerant(spark: SparkSession, csv_path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read CSV that has rows with too many or too few fields.
 
-    Rows are read as text against the declared columns plus one overflow
-    column: a row with surplus fields fills the overflow and is skipped, and a
-    short row is padded with nulls.  (Spark's drop-malformed mode would also
-    drop short rows, and its result would depend on the columns selected.)
+    Rows are read as text.  Spark pads a short row with nulls and gives the text of
+    each row whose number of fields is wrong; a row is skipped when that text has
+    more fields than declared, counting the commas outside quotes.  (Spark's
+    drop-malformed mode would also drop short rows.)
     """
     text = (
-        spark.read.schema(_text_schema(schema, [OVERFLOW_COLUMN]))
+        spark.read.schema(_text_schema(schema, [MALFORMED_COLUMN]))
         .options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED_COLUMN)
         .csv(csv_path)
     )
-    kept = text.filter(F.col(OVERFLOW_COLUMN).isNull())
+    unquoted = F.regexp_replace(MALFORMED_COLUMN, '"[^"]*+"', "")
+    padded = F.col(schema.fieldNames()[-1]).isNull() & (F.regexp_count(unquoted, F.lit(",")) < len(schema.fields))
+    kept = text.filter(F.col(MALFORMED_COLUMN).isNull() | padded)
     return _typed(kept, schema)
 
 
@@ -100,9 +106,11 @@ def landed_objects(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["name"] for r in listing.collect())
 
 
-def scan_landing(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed object: table name (text before the first dot), data
-    rows read, and the header's column names joined by commas.
+def scan_landing(spark: SparkSession, root: str, staged_root: str) -> DataFrame:
+    """Stage every landed object as a table under ``staged_root``.
+
+    Returns one row per object: table name (text before the first dot), rows staged,
+    and the header's column names joined by commas.
 
     Column types are inferred from the text; instants are left as text by
     giving the reader a timestamp pattern they do not match.
@@ -121,9 +129,11 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
             .option("preferDate", "false")
             .csv(versioned.version_path(f"{root}/{name}", latest[0]))
         )
+        table_name = name.split(".", 1)[0]
+        versioned.write_version(table, f"{staged_root}/{table_name}")
         rows.append(
-            table.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name.split(".", 1)[0]).alias("table_name"),
+            versioned.read_latest(spark, f"{staged_root}/{table_name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(table_name).alias("table_name"),
                 "row_count",
                 F.lit(",".join(table.columns)).alias("columns"),
             )

@@ -3,17 +3,19 @@ conforming, exports with an index, and the landing-area scan."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitwall import schemas
 from pitwall.functions.columns import NULL_TOKENS
 from pitwall.plans import jobs, pipeline
-from pitwall.sources import conform, exports, landing, versioned
+from pitwall.sources import conform, exports, landing, responses, versioned
 from pitwall.sources.tables import read_table
 
 from helpers import normalise, spark_rows
@@ -148,3 +150,57 @@ def test_empty_write_is_left_uncommitted(spark, scratch):
     versioned.write_version(spark.createDataFrame([(1,)], "x int"), path)
     assert versioned.write_version(spark.createDataFrame([], "x int"), path, skip_empty=True) is None
     assert [r.x for r in versioned.read_latest(spark, path).collect()] == [1]
+
+
+def test_line_breaks_survive_landing_and_export(spark, scratch):
+    # Made-up text with a line break, quotes and commas.
+    schema = StructType([StructField("n", LongType()), StructField("t", StringType())])
+    rows = [(1, "a\nb"), (2, 'say "x, y"'), (3, " c ")]
+    df = spark.createDataFrame(rows, schema)
+    landing.land_csv(df, f"{scratch}/landed")
+    assert sorted(map(tuple, landing.read_landed_csv(spark, f"{scratch}/landed", schema).collect())) == rows
+    exports.export_csv(df, f"{scratch}/export", [F.asc("n")])
+    assert sorted(map(tuple, exports.read_export(spark, f"{scratch}/export", schema).collect())) == [(i, *r) for i, r in enumerate(rows)]
+
+
+def test_rows_with_empty_surplus_fields_are_skipped(spark, scratch):
+    # Deliberately malformed lines, made up for this test.
+    lines = ["n,t,u", "1,x,1.0", "2,y,1.0,", "3,z", '4,"a, ""b""",', '5,"a,b",c,,', "6"]
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/rows.csv", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    schema = StructType([StructField("n", LongType()), StructField("t", StringType()), StructField("u", StringType())])
+    read = landing.scan_csv_tolerant(spark, f"{scratch}/csv", schema)
+    assert sorted(map(tuple, read.collect())) == [(1, "x", "1.0"), (3, "z", None), (4, 'a, "b"', None), (6, None, None)]
+    assert read.select("n").count() == 4
+
+
+def test_staged_tables_hold_the_landed_values(spark, scratch):
+    # Made-up feed; the newest write counts even when the clock went back.
+    df = spark.createDataFrame([(1, "2026-01-02T03:04:05+00:00", "a\nb"), (2, None, "c")], "n int, at string, t string")
+    landing.land_csv(df, f"{scratch}/landing/feed.csv")
+    assert [tuple(r) for r in landing.scan_landing(spark, f"{scratch}/landing", f"{scratch}/staged").collect()] == [("feed", 2, "n,at,t")]
+    staged = versioned.read_latest(spark, f"{scratch}/staged/feed")
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_newest_version_wins_whatever_the_clock_says(spark, scratch, monkeypatch):
+    earlier = dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc)
+
+    class EarlierClock(dt.datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return earlier
+
+    versioned.write_version(spark.range(1), f"{scratch}/t", version="first")
+    monkeypatch.setattr(versioned.dt, "datetime", EarlierClock)
+    versioned.write_version(spark.range(2), f"{scratch}/t", version="again")
+    assert versioned.read_latest(spark, f"{scratch}/t").count() == 2
+
+
+def test_error_objects_hold_no_records(spark):
+    # Made-up responses; the second is an error object sent with status 200.
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, "laps", 7, at, 200, ' [{"session_key": "7", "lap_number": 3}]'), (2, "laps", 8, at, 200, '{"detail": "none"}')]
+    table = spark.createDataFrame(rows, "request_id bigint, endpoint string, session_key bigint, fetched_at timestamp, http_status int, body string")
+    assert [(r.session_key, r.lap_number) for r in responses.laps_from_responses(table).collect()] == [(7, 3)]
