@@ -56,3 +56,13 @@ def test_hot_groups_are_combined_before_the_shuffle(spark, sf001, name, partial)
 def test_semi_join_keys_are_reduced_before_the_join(spark, sf001):
     plan = _plan(jobs.laps_of_known_drivers(spark, sf001))
     assert "LeftSemi" in plan and "HashAggregate(keys=[driver_number" in plan
+
+
+@pytest.mark.parametrize("name", ["latest_race_result", "latest_fastest_lap", "driver_leaderboard", "constructor_leaderboard", "round_classification", "round_fastest_laps"])
+def test_other_seasons_are_dropped_before_the_reduction(spark, sf0001, name):
+    """The feed meets the season's meetings in a semi-join right above its scan."""
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    feed = next(i for i, line in enumerate(plan) if "Relation" in line and ("position#" in line or "lap_duration#" in line))
+    above = [line for line in plan[:feed] if line.index(line.lstrip(" :+-")) < plan[feed].index(plan[feed].lstrip(" :+-"))]
+    reduction = max(i for i, line in enumerate(above) if "Aggregate" in line or "Window" in line)
+    assert any("LeftSemi" in line for line in above[reduction:])
