@@ -38,21 +38,21 @@ def request_url(endpoint: str, session_key: int) -> str:
 def fetch_by_key(keys: DataFrame, endpoint: str, transport: Transport, partitions: int = 8) -> DataFrame:
     """One attempt per distinct session key, in the layout of the landed
     responses (request id, endpoint, url, key, time, status, body, error).
-    A failed request yields its error, never data."""
+    A failed request yields its error, never data.  Each response leaves the task as
+    it arrives, so none waits in memory for the others."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for key in batch["session_key"]:
                 url = request_url(endpoint, int(key))
                 try:
                     status, body, error = transport(url)
                 except Exception as err:  # a transport failure is an attempt that failed
                     status, body, error = 0, None, f"{type(err).__name__}: {err}"
-                rows.append((int(key), endpoint, url, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                             int(status), body, error))
-            yield pd.DataFrame(rows, columns=["session_key", "endpoint", "url", "fetched_at",
-                                              "http_status", "body", "error"])
+                row = (int(key), endpoint, url, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                       int(status), body, error)
+                yield pd.DataFrame([row], columns=["session_key", "endpoint", "url", "fetched_at",
+                                                   "http_status", "body", "error"])
 
     distinct_keys = keys.select("session_key").filter(F.col("session_key").isNotNull()).distinct()
     attempts = distinct_keys.repartition(partitions).mapInPandas(fetch, RESPONSE_SCHEMA)
