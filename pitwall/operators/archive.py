@@ -301,3 +301,37 @@ def results_request_grid(schedule: DataFrame, as_of: dt.date | str) -> DataFrame
         F.concat_ws("/", F.lit(""), F.col("season").cast("string"), F.col("round").cast("string"),
                     F.lit("results.json")).alias("url"),
     )
+
+
+def provider_reconciliation(schedule: DataFrame, archived: DataFrame, meetings: DataFrame, results: DataFrame) -> DataFrame:
+    """The archival provider's results beside the live feed's, for every car of a round.
+
+    ``results`` is the live feed's race result.  A round is compared with each meeting
+    that the calendar matches to it; without one it has archive cars only.  A car that
+    holds several live places counts with its best place and the sum of their points.
+    """
+    matched = schedule_with_meeting(schedule, meetings).filter(F.col("meeting_key").isNotNull()).select(
+        F.col("season").alias("m_season"), F.col("round").alias("m_round"), "meeting_key").distinct()
+    known = schedule.select("season", "round").unionByName(archived.select("season", "round")).distinct()
+    rounds = known.join(
+        matched, F.col("season").eqNullSafe(F.col("m_season")) & F.col("round").eqNullSafe(F.col("m_round")), "left"
+    ).select("season", "round", "meeting_key")
+
+    provider = archived.filter(F.col("number").isNotNull()).groupBy(
+        F.col("season").alias("a_season"), F.col("round").alias("a_round"), F.col("number").alias("driver_number")
+    ).agg(F.min(F.struct(F.col("position").isNull().alias("unplaced"), "position", "points")).alias("archive"))
+    live = results.filter(F.col("driver_number").isNotNull()).groupBy("meeting_key", "driver_number").agg(
+        F.struct(F.min("position").alias("position"), F.sum("points").cast("bigint").alias("points")).alias("live"))
+
+    keys = ["season", "round", "meeting_key", "driver_number"]
+    sides = rounds.join(
+        provider, F.col("season").eqNullSafe(F.col("a_season")) & F.col("round").eqNullSafe(F.col("a_round"))
+    ).select(*keys, "archive").unionByName(rounds.join(live, "meeting_key").select(*keys, "live"), allowMissingColumns=True)
+    cars = sides.groupBy(*keys).agg(F.max("archive").alias("archive"), F.max("live").alias("live"))
+    equal = (F.col("archive.position") == F.col("live.position")) & (F.col("archive.points") == F.col("live.points"))
+    return cars.select(
+        *keys,
+        F.col("archive.position").alias("archive_position"), F.col("live.position").alias("live_position"),
+        F.col("archive.points").alias("archive_points"), F.col("live.points").alias("live_points"),
+        F.coalesce(equal, F.lit(False)).alias("agree"),
+    )

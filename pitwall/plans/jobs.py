@@ -21,6 +21,7 @@ from pitwall.functions.columns import iso_date_part, iso_time_part
 from pitwall.sources import conform, responses
 from pitwall.session import shared_root
 from pitwall.sources.tables import Feeds
+from pitwall.streaming import live
 
 #: The reporting date the dashboard is pinned to when no run date is given.
 DEFAULT_AS_OF = dt.date(2026, 7, 15)
@@ -374,6 +375,12 @@ def last_completed_round(spark: SparkSession, root: str, as_of=None) -> DataFram
     return archive.last_completed_round(Feeds(spark, root).season_schedule, run_date(spark, as_of))
 
 
+def provider_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    feeds = star.feeds
+    return archive.provider_reconciliation(feeds.season_schedule, feeds.race_results, feeds.meeting_info, star.race_result)
+
+
 # -- feeds and responses ---------------------------------------------------
 
 def drivers_from_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -423,3 +430,19 @@ def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
 
 def stint_summary(spark: SparkSession, root: str) -> DataFrame:
     return racecraft.stint_summary(Feeds(spark, root).laps_data)
+
+
+def laps_with_conditions(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return racecraft.laps_with_conditions(feeds.laps_data, feeds.position_data, feeds.weather_info)
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    finishes = live.live_car_positions(feeds.position_data)
+    return racecraft.teammate_head_to_head(feeds.session_info, feeds.drivers_data, finishes, feeds.laps_data)
+
+
+def driver_careers(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return racecraft.driver_careers(star.feeds.drivers_data, star.race_result)

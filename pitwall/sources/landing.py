@@ -7,6 +7,8 @@ empty batch lands nothing, so the earlier landing stays current.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -144,3 +146,33 @@ def scan_landing(spark: SparkSession, root: str, staged_root: str) -> DataFrame:
     for part in rows[1:]:
         result = result.unionByName(part)
     return result
+
+
+def load_landing_zone(spark: SparkSession, root: str, staged_root: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Load every landed object into a staging table with its declared types.
+
+    A table is named by the text before the object's first dot; ``schemas`` gives its
+    columns.  Each load replaces the earlier table whole.  Returns the tables read back.
+    """
+    loaded = {}
+    for name in landed_objects(spark, root):
+        table_name = name.split(".", 1)[0]
+        landed = read_landed_csv(spark, f"{root}/{name}", schemas[table_name])
+        if landed is not None:
+            versioned.replace_table(landed, f"{staged_root}/{table_name}")
+            loaded[table_name] = versioned.read_latest(spark, f"{staged_root}/{table_name}")
+    return loaded
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct values of every column of some tables."""
+    parts = []
+    for name, table in tables.items():
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(f"c{i}")
+            for i, c in enumerate(table.columns)
+        ])
+        columns = F.explode(F.array(*[f"c{i}" for i in range(len(table.columns))])).alias("column")
+        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", columns).select(
+            "table_name", "column.column_name", "row_count", "column.filled", "column.distinct_values"))
+    return reduce(DataFrame.unionByName, parts)

@@ -46,24 +46,26 @@ def typed_records(
     )
 
 
-def latest_successful(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Per session, the body of the latest successful response of ``endpoint``.
+def latest_successful(responses: DataFrame, endpoint: str, per: list[str] | None = None) -> DataFrame:
+    """The body of the latest successful response of ``endpoint`` per session.
 
-    Success is status 200 with a body; the latest is the greatest fetch time,
+    ``per`` names the columns of a finer request, such as one for each car of a session.
+    Success is status 200 with an array as body; the latest is the greatest fetch time,
     then request id.  A grouped ``max`` keeps it one map-side-combined
     aggregate, and repeated landed rows count once.
     """
+    per = per or ["session_key"]
     ok = responses.filter(
-        (F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & F.col("body").isNotNull()
+        (F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[")
     )
-    return ok.groupBy("session_key").agg(
+    return ok.groupBy(*per).agg(
         F.max(F.struct("fetched_at", "request_id", "body")).alias("chosen")
-    ).select("session_key", F.col("chosen.body").alias("body"), F.col("chosen.request_id").alias("request_id"))
+    ).select(*per, F.col("chosen.body").alias("body"), F.col("chosen.request_id").alias("request_id"))
 
 
-def records_from_responses(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
-    """Feed rows parsed from each session's latest successful response."""
-    chosen = latest_successful(responses, endpoint)
+def records_from_responses(responses: DataFrame, endpoint: str, schema: StructType, per: list[str] | None = None) -> DataFrame:
+    """Feed rows parsed from the latest successful response of each request."""
+    chosen = latest_successful(responses, endpoint, per)
     records = chosen.select(F.explode(json_records("body", schema)).alias("rec"))
     return typed_records(records, schema)
 
@@ -83,9 +85,9 @@ def laps_from_responses(responses: DataFrame) -> DataFrame:
     return records_from_responses(responses, "laps", schemas.LAPS_DATA)
 
 
-def positions_from_responses(responses: DataFrame) -> DataFrame:
+def positions_from_responses(responses: DataFrame, per: list[str] | None = None) -> DataFrame:
     """Position events from the position responses."""
-    return records_from_responses(responses, "position", schemas.POSITION_DATA)
+    return records_from_responses(responses, "position", schemas.POSITION_DATA, per)
 
 
 def fetch_status(sessions: DataFrame, responses: DataFrame, as_of: dt.date | str) -> DataFrame:
