@@ -5,9 +5,9 @@ passes when its count is zero.  Null passes every check except not-null.
 Unique and accepted-values rules count offending *values*; not-null,
 relationship and non-negative rules count offending *rows*.
 
-Row-count rules of one model are evaluated together: the model is left-joined
-to the distinct keys of its parents (which cannot multiply rows) and a single
-conditional aggregate counts every rule's failures in one pass.
+Row-count rules of one model are evaluated together: a single conditional
+aggregate counts every rule's failures by the parents' keys, and these few counts
+are left-joined to the distinct keys of the parents.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,24 +65,38 @@ ROW_TESTS = ("not_null", "non_negative", "relationships")
 _RESULT_SCHEMA = "model string, test string, column_name string, failures bigint"
 
 
+def _is_broken(rule: Rule) -> Column:
+    """Whether a row breaks a rule that looks at one value only."""
+    value = F.col(rule.column)
+    if rule.test == "not_null":
+        return value.isNull()
+    if rule.test == "non_negative":
+        return value < 0
+    return value.isNotNull() & ~value.isin(ACCEPTED_POSITIONS)
+
+
+def _with_parents(df: DataFrame, rules: list[Rule], tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[Rule, Column]]:
+    """``df`` joined to its parents' keys, and whether a row breaks each relationship."""
+    orphaned = {}
+    for i, rule in enumerate(r for r in rules if r.test == "relationships"):
+        key = f"_parent_{i}"
+        parents = tables[rule.parent_model].select(F.col(rule.parent_column).alias(key)).distinct()
+        df = df.join(parents, F.col(rule.column) == F.col(key), "left")
+        orphaned[rule] = F.col(rule.column).isNotNull() & F.col(key).isNull()
+    return df, orphaned
+
+
 def _row_rule_counts(model: str, df: DataFrame, rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure counts of one model's row rules, from one aggregate pass."""
-    conditions = []
-    for i, rule in enumerate(rules):
-        value = F.col(rule.column)
-        if rule.test == "not_null":
-            conditions.append(value.isNull())
-        elif rule.test == "non_negative":
-            conditions.append(value < 0)
-        else:
-            key, hit = f"_parent_key_{i}", f"_parent_hit_{i}"
-            parents = tables[rule.parent_model].select(
-                F.col(rule.parent_column).alias(key), F.lit(True).alias(hit)
-            ).distinct()
-            df = df.join(parents, value == F.col(key), "left")
-            conditions.append(value.isNotNull() & F.col(hit).isNull())
-    counts = df.agg(*[F.count(F.when(c, 1)).alias(f"c{i}") for i, c in enumerate(conditions)])
-    return counts.select(
+    """Failure counts of one model's row rules, from one pass over its rows.
+
+    Rows are counted by their parents' keys first, so only the few keys are joined.
+    """
+    plain = {r: f"_broken_{i}" for i, r in enumerate(rules) if r.test != "relationships"}
+    keys = [r.column for r in rules if r.test == "relationships"]
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_is_broken(r)).alias(c) for r, c in plain.items()])
+    grouped, orphaned = _with_parents(grouped, rules, tables)
+    failures = [F.sum(plain[r]) if r in plain else F.sum(F.when(orphaned[r], F.col("_rows"))) for r in rules]
+    return grouped.agg(*[F.coalesce(f, F.lit(0)).alias(f"c{i}") for i, f in enumerate(failures)]).select(
         F.inline(F.array(*[
             F.struct(F.lit(model).alias("model"), F.lit(rule.test).alias("test"),
                      F.lit(rule.column).alias("column_name"),
@@ -92,6 +106,26 @@ def _row_rule_counts(model: str, df: DataFrame, rules: list[Rule], tables: dict[
     )
 
 
+def mark_broken(model: str, tables: dict[str, DataFrame], keep_least: str | None = None) -> DataFrame:
+    """One model's rows with ``broken_rules``: the rules that the row breaks, perhaps none.
+
+    Of rows that share a value which must be unique, the one with the least
+    ``keep_least`` breaks nothing.  Only dimensions have such rules, and a value's rows
+    are few.  Parents are looked up in ``tables``.
+    """
+    rules = [r for r in RULES if r.model == model]
+    df = tables[model]
+    columns = df.columns
+    broken = {r: _is_broken(r) for r in rules if r.test not in ("relationships", "unique")}
+    for i, rule in enumerate(r for r in rules if r.test == "unique"):
+        order = Window.partitionBy(rule.column).orderBy(F.asc_nulls_last(keep_least or rule.column))
+        df = df.withColumn(f"_copy_{i}", F.row_number().over(order))
+        broken[rule] = F.col(rule.column).isNotNull() & (F.col(f"_copy_{i}") > 1)
+    df, orphaned = _with_parents(df, rules, tables)
+    names = [F.when(c, F.lit(f"{r.test} {r.column}")) for r, c in (broken | orphaned).items()]
+    return df.select(*columns, F.array_compact(F.array(*names)).alias("broken_rules"))
+
+
 def _duplicates(df: DataFrame, column: str) -> DataFrame:
     return (
         df.filter(F.col(column).isNotNull())

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import history, ingest, models, quality, reports, summaries
+from pitwall.operators.ingest import as_date
 from pitwall.plans.history_runs import record_snapshot
 from pitwall.plans.jobs import Star, run_date
 from pitwall.session import new_work_dir
@@ -42,6 +43,8 @@ EXPORT_FILES = ["driver_standings.csv", "constructor_standings.csv", "driver_cum
                 "constructor_cumulative_pts.csv", "latest_race.csv", "latest_race_result.csv",
                 "latest_fastest_lap.csv", "meetings_this_season.csv", "team_colour.csv"]
 HISTORY_NAME = "snapshot_dim_driver"
+#: Run date of the refresh that follows the first build, when none is given.
+NEXT_REFRESH = dt.date(2029, 7, 15)
 
 
 def _counts(spark: SparkSession, label: str, frames: dict[str, DataFrame | None]) -> DataFrame:
@@ -114,6 +117,41 @@ def stage(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str,
     return wh.staged
 
 
+def stage_new(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """Bring the staging tables up to date without taking in staged sessions again.
+
+    Meetings and race sessions that aren't staged yet come from the feeds, with their
+    child rows; what has left the range is dropped.  Rows without a key can't be told
+    apart from staged ones and are taken anew.  Final places of new sessions are merged
+    with the staged ones, as a meeting's sessions share them.
+    """
+    before = {feed: versioned.read_latest(wh.spark, wh.table("staging", feed)) for feed in schemas.LIVE_FEEDS}
+    before = {feed: df if df is not None else _empty(wh.spark, schemas.LIVE_FEEDS[feed]) for feed, df in before.items()}
+
+    def fresh(feed: str, key: str) -> DataFrame:
+        return raw[feed].join(before[feed].select(key).distinct(), key, "left_anti").select(raw[feed].columns)
+
+    old_sessions = ingest.race_sessions(before["session_info"], as_of).filter(F.col("session_key").isNotNull())
+    new_sessions = ingest.race_sessions(fresh("session_info", "session_key"), as_of)
+    sessions = old_sessions.unionByName(new_sessions)
+
+    def child(feed: str) -> DataFrame:
+        kept = before[feed].join(old_sessions.select("session_key").distinct(), "session_key", "left_semi")
+        new = raw[feed].join(new_sessions.select("session_key").distinct(), "session_key", "left_semi")
+        return kept.unionByName(conform_schema(new, schemas.LIVE_FEEDS[feed]))
+
+    old_meetings = ingest.meetings_in_range(before["meeting_info"], as_of).filter(F.col("meeting_key").isNotNull())
+    batches = {
+        "meeting_info": old_meetings.unionByName(ingest.meetings_in_range(fresh("meeting_info", "meeting_key"), as_of)),
+        "session_info": sessions,
+        **{feed: child(feed) for feed in ("drivers_data", "laps_data", "weather_info")},
+        "position_data": ingest.final_positions(child("position_data"), sessions),
+    }
+    for feed, batch in batches.items():
+        wh.staged[feed] = wh.store("staging", feed, conform_schema(batch, schemas.LIVE_FEEDS[feed]))
+    return wh.staged
+
+
 # -- history ---------------------------------------------------------------
 
 def default_run_ts(as_of: dt.date) -> dt.datetime:
@@ -170,6 +208,24 @@ def run_checks(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return report, quality.verdict(report)
 
 
+def quarantine_broken_rows(wh: Warehouse) -> dict[str, int]:
+    """Move model rows that break a rule to ``quarantine``, with the rules they break.
+
+    Dimensions come first, because facts need their parents among the kept rows.  The
+    best laps are built again from the kept laps.  Returns the rows moved per model.
+    """
+    moved = {}
+    least = {"dim_driver": "full_name", "dim_meeting": "round"}
+    for name in ["dim_driver", "dim_meeting", "dim_session", "laps_data", "weather_data", "race_result"]:
+        marked = quality.mark_broken(name, wh.models, least.get(name))
+        bad = F.size("broken_rules") > 0
+        rejected = wh.store("quarantine", name, marked.filter(bad))
+        wh.models[name] = wh.store("models", name, marked.filter(~bad).drop("broken_rules"))
+        moved[name] = rejected.count()
+    wh.models["fastest_lap"] = wh.store("models", "fastest_lap", models.fastest_lap(wh.models["laps_data"]))
+    return moved | {"fastest_lap": 0}
+
+
 def dashboard_files(wh: Warehouse, as_of: dt.date) -> dict[str, tuple[DataFrame, list]]:
     """The nine files' rows and report order, read from the views."""
     season = as_of.year
@@ -287,6 +343,52 @@ def weekly_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str |
     )
 
 
+def refresh_with_quarantine(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The weekly job for dirty feeds: rows that fail a check are set aside, the rest exported.
+
+    One row per model and file with its rows, and for models how many were set aside.
+    """
+    day = run_date(spark, as_of)
+    wh = _warehouse(spark, "refresh_with_quarantine", warehouse)
+    stage(wh, Feeds(spark, root).live(), day)
+    build_models(wh, default_run_ts(day))
+    moved = quarantine_broken_rows(wh)
+    report, verdict = run_checks(wh)
+    if not verdict.first()["passed"]:
+        raise RuntimeError(f"checks still fail after the quarantine: {report.filter('not passed').collect()}")
+    define_views(wh, day)
+    rows = [(name, wh.models[name].count(), moved[name]) for name in MODEL_NAMES]
+    rows += [(name, df.count(), None) for name, df in write_exports(wh, day).items()]
+    return spark.createDataFrame(rows, "name string, row_count bigint, quarantined bigint")
+
+
+def _changed_rows(before: DataFrame, after: DataFrame) -> tuple[int, int]:
+    """Rows found only after and only before a run, repeats counted and nulls equal."""
+    sides = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    net = sides.groupBy(*before.columns).agg(F.sum("_n").alias("_n"))
+    return tuple(net.agg(F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)), F.coalesce(-F.sum(F.least("_n", F.lit(0))), F.lit(0))).first())
+
+
+def incremental_refresh(spark: SparkSession, root: str, as_of=None, next_as_of: dt.date | str = NEXT_REFRESH,
+                        warehouse: str | None = None) -> DataFrame:
+    """Build the models, then bring them up to date from new meetings and sessions only.
+
+    One row per model with its rows before and after, and how many came and went.
+    """
+    first, second = run_date(spark, as_of), as_date(next_as_of)
+    wh = _warehouse(spark, "incremental_refresh", warehouse)
+    raw = Feeds(spark, root).live()
+    stage(wh, raw, first)
+    before = dict(build_models(wh, default_run_ts(first)))
+    stage_new(wh, raw, second)
+    after = build_models(wh, default_run_ts(second))
+    rows = []
+    for name in [HISTORY_NAME, *MODEL_NAMES]:
+        added, removed = _changed_rows(before[name], after[name])
+        rows.append((name, before[name].count(), added, removed, after[name].count()))
+    return spark.createDataFrame(rows, "model string, rows_before bigint, rows_added bigint, rows_removed bigint, rows_after bigint")
+
+
 def stage_feed_responses(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Land the raw responses, then stage drivers and weather from them and
     write failed requests apart."""
