@@ -83,16 +83,13 @@ def final_positions(positions: DataFrame, sessions: DataFrame) -> DataFrame:
             F.coalesce(F.col("date"), F.lit("")).alias("date_key"),
             (F.lit(0) - F.col("session_key")).alias("neg_session"),
             (F.lit(0) - F.col("driver_number")).alias("neg_driver"),
-            F.col("session_key"),
-            F.col("driver_number"),
-            F.col("date"),
         )
     ).alias("best")
     return events.groupBy("meeting_key", "position").agg(best).select(
-        F.col("best.session_key").alias("session_key"),
+        (F.lit(0) - F.col("best.neg_session")).alias("session_key"),
         "meeting_key",
-        F.col("best.driver_number").alias("driver_number"),
-        F.col("best.date").alias("date"),
+        (F.lit(0) - F.col("best.neg_driver")).alias("driver_number"),
+        F.when(F.col("best.dated"), F.col("best.date_key")).alias("date"),
         "position",
     )
 
