@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
@@ -11,26 +11,43 @@ from pitwall.functions.columns import iso_date_part, iso_time_part, nulls_last_k
 LAP_KEYS = ["meeting_key", "session_key", "driver_number"]
 
 
-def dim_meeting(meetings: DataFrame) -> DataFrame:
-    """Meetings with season, split start date and time, and a round per season.
+def season_meetings(meetings: DataFrame) -> DataFrame:
+    """Meetings with season and split start date and time, one row for each input row.
 
     ``race_date`` is the local date written before the ``T`` of ``date_start``
-    and ``race_time`` the rest (offset kept).  Rounds number every row of a
-    season by start text (nulls last), then meeting key, so repeated rows get
-    rounds of their own.
+    and ``race_time`` the rest (offset kept).
     """
-    # Rename before numbering: a later filter on ``season`` then names the
-    # window's own partition column and is pushed below the window to the scan.
-    order = Window.partitionBy("season").orderBy(
-        F.asc_nulls_last("date_start"), F.asc_nulls_last("meeting_key")
-    )
-    return meetings.withColumnRenamed("year", "season").select(
+    return meetings.withColumnRenamed("year", "season").select(*_meeting_columns())
+
+
+def _meeting_columns() -> list[str | Column]:
+    return [
         "meeting_name", "meeting_official_name", "location", "country_key", "country_code",
         "country_name", "circuit_key", "circuit_short_name",
         iso_date_part("date_start").alias("race_date"),
         iso_time_part("date_start").alias("race_time"),
         "gmt_offset", "meeting_key", "season", "meeting_code",
-        F.row_number().over(order).cast("bigint").alias("round"),
+    ]
+
+
+def dim_meeting(meetings: DataFrame) -> DataFrame:
+    """:func:`season_meetings` with a round per season.
+
+    Rounds number every row of a season by start text (nulls last), then meeting
+    key, so repeated rows get rounds of their own.  Rows are numbered within each day
+    and days are offset by the count of rows before them, so a task holds the
+    meetings of one day and never a season's.
+    """
+    # Rename before numbering: a later filter on ``season`` then names the
+    # window's own partition column and is pushed below the window to the scan.
+    dated = meetings.withColumnRenamed("year", "season").withColumn("day", F.substring("date_start", 1, 10))
+    before = Window.partitionBy("of_season").orderBy(F.asc_nulls_last("of_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(F.col("season").alias("of_season"), F.col("day").alias("of_day")).agg(F.count(F.lit(1)).alias("held"))
+    offsets = days.select("of_season", "of_day", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("earlier"))
+    order = Window.partitionBy("season", "day").orderBy(F.asc_nulls_last("date_start"), F.asc_nulls_last("meeting_key"))
+    same_day = F.col("season").eqNullSafe(F.col("of_season")) & F.col("day").eqNullSafe(F.col("of_day"))
+    return dated.withColumn("place", F.row_number().over(order)).join(offsets, same_day).select(
+        *_meeting_columns(), (F.col("earlier") + F.col("place")).cast("bigint").alias("round")
     )
 
 

@@ -5,7 +5,7 @@ The four points summaries deliberately differ on dirty data (which rows they
 de-duplicate, which joins are inner, what they sum by), so each is written out
 on its own rather than derived from one shared join.  ``results``, ``meetings``
 and ``drivers`` are the ``race_result``, ``dim_meeting`` and ``dim_driver``
-models.
+models; the standings need no rounds and take ``season_meetings`` as well.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def driver_standings(results: DataFrame, meetings: DataFrame, drivers: DataFrame
     """
     points = (
         results.select("meeting_key", "driver_number", "points").distinct()
-        .join(_meeting_side(meetings), "meeting_key", "left")
+        .join(meetings.select("meeting_key", "season"), "meeting_key", "left")
         .groupBy("season", F.col("driver_number").alias("number")).agg(F.sum("points").alias("points"))
     )
     names = _driver_side(drivers)
@@ -75,7 +75,7 @@ def constructor_standings(results: DataFrame, meetings: DataFrame, drivers: Data
     Distinct ``(meeting, season, driver, points)`` of results with a known
     meeting, inner-joined to the driver dimension, summed per team and season.
     """
-    r = _result_side(results).join(_meeting_side(meetings), "meeting_key", "inner").select(
+    r = _result_side(results).join(meetings.select("meeting_key", "season"), "meeting_key", "inner").select(
         "meeting_key", "season", "driver_number", "points"
     ).distinct()
     joined = r.join(

@@ -56,9 +56,10 @@ class Star:
     def _asked_for(self, feed: DataFrame) -> DataFrame:
         if self.season is None:
             return feed
-        meetings = self.dim_meeting.filter(F.col("season") == self.season)
-        if self.round_number is not None:
-            meetings = meetings.filter(F.col("round") == self.round_number)
+        if self.round_number is None:
+            meetings = self.season_meetings.filter(F.col("season") == self.season)
+        else:
+            meetings = self.dim_meeting.filter((F.col("season") == self.season) & (F.col("round") == self.round_number))
         return feed.join(meetings.select("meeting_key").distinct(), "meeting_key", "left_semi").select(feed.columns)
 
     @cached_property
@@ -69,6 +70,10 @@ class Star:
     def race_result(self) -> DataFrame:
         return models.race_result(self.final_positions)
 
+    @cached_property
+    def season_meetings(self) -> DataFrame:
+        return models.season_meetings(self.feeds.meeting_info)
+
     @cached_property
     def dim_meeting(self) -> DataFrame:
         return models.dim_meeting(self.feeds.meeting_info)
@@ -109,6 +114,10 @@ class Star:
     def points_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.race_result, self.dim_meeting, self.dim_driver
 
+    def standings_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The points inputs without rounds, which standings don't need."""
+        return self.race_result, self.season_meetings, self.dim_driver
+
     def shared_points_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The points inputs checkpointed to the shared folder, for jobs that
         read them several times.
@@ -186,11 +195,11 @@ def laps_of_known_drivers(spark: SparkSession, root: str) -> DataFrame:
 # -- summaries -------------------------------------------------------------
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.driver_standings(*Star(spark, root).points_inputs())
+    return summaries.driver_standings(*Star(spark, root).standings_inputs())
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.constructor_standings(*Star(spark, root).points_inputs())
+    return summaries.constructor_standings(*Star(spark, root).standings_inputs())
 
 
 def driver_cumulative_pts(spark: SparkSession, root: str) -> DataFrame:
@@ -237,12 +246,12 @@ def latest_round_only(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def driver_leaderboard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     year = run_date(spark, as_of).year
-    return reports.driver_leaderboard(summaries.driver_standings(*Star(spark, root, year).points_inputs()), year)
+    return reports.driver_leaderboard(summaries.driver_standings(*Star(spark, root, year).standings_inputs()), year)
 
 
 def constructor_leaderboard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     year = run_date(spark, as_of).year
-    return reports.constructor_leaderboard(summaries.constructor_standings(*Star(spark, root, year).points_inputs()), year)
+    return reports.constructor_leaderboard(summaries.constructor_standings(*Star(spark, root, year).standings_inputs()), year)
 
 
 def round_classification(spark: SparkSession, root: str, as_of=None, round_number: int = DEFAULT_ROUND) -> DataFrame:

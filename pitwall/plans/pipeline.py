@@ -420,7 +420,7 @@ def export_csv(spark: SparkSession, root: str, as_of=None, warehouse: str | None
     """Export the season's distinct driver standings by rank; return the file read back."""
     day = run_date(spark, as_of)
     wh = _warehouse(spark, "export_csv", warehouse)
-    standings = summaries.driver_standings(*Star(spark, root).points_inputs())
+    standings = summaries.driver_standings(*Star(spark, root).standings_inputs())
     season_rows = standings.filter(F.col("season") == day.year).distinct()
     path = wh.table("exports", "driver_standings.csv")
     exports.export_csv(season_rows, path, [F.asc("rank")])

@@ -166,11 +166,11 @@ def run_live_driver_standings(
     as a snapshot under an identifier of their own.  The result is the last snapshot.
     """
     positions_path, standings_path = f"{work}/final_positions", f"{work}/driver_standings"
-    dim_meeting, dim_driver = models.dim_meeting(meetings), models.dim_driver(drivers)
+    seasons, dim_driver = models.season_meetings(meetings), models.dim_driver(drivers)
 
     def standings() -> DataFrame:
         finals = newest(read_changes(spark, positions_path, schemas.POSITION_DATA), ["meeting_key", "position"])
-        return summaries.driver_standings(models.race_result(finals), dim_meeting, dim_driver)
+        return summaries.driver_standings(models.race_result(finals), seasons, dim_driver)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch.select(schemas.POSITION_DATA.fieldNames()), positions_path, batch_id)

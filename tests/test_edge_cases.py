@@ -31,6 +31,18 @@ def test_current_year_and_greatest_season(spark):
     assert [r.meeting_key for r in summaries.meetings_this_season(dim).collect()] == [2]
 
 
+def test_rounds_number_every_row_of_a_season(spark):
+    starts = ["2030-05-02T10:00:00+00:00", "2030-05-02T09:00:00+00:00", None, "2030-03-01T10:00:00+00:00", "2030-05-02T09:00:00+00:00", "soon", None]
+    rows = [{"meeting_key": key, "year": year, "date_start": start} for year in (2030, 2031, None) for key, start in enumerate([*starts, starts[0]], 1)]
+    rows.append(rows[0])
+    got = sorted((r.season or 0, r.round, r.meeting_key) for r in meetings(spark, rows).collect())
+    want = []
+    for season in (2030, 2031, None):
+        mine = sorted((r for r in rows if r["year"] == season), key=lambda r: (r["date_start"] is None, r["date_start"] or "", r["meeting_key"]))
+        want += [(season or 0, i, r["meeting_key"]) for i, r in enumerate(mine, 1)]
+    assert got == sorted(want)
+
+
 def test_one_driver_can_hold_two_final_places(spark):
     sessions = frame(spark, schemas.SESSION_INFO, [{"session_key": 10, "meeting_key": 1, "session_name": "Race"}])
     events = frame(spark, schemas.POSITION_DATA, [
