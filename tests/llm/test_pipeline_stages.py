@@ -24,3 +24,14 @@ def test_one_of_repeated_rows_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(str(x.doc_id) for x in kept) == ["1", "3", "None"]
+
+
+def test_stages_take_empty_tables_and_rows_of_nulls(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    nulls = spark.createDataFrame([tuple(None for _ in docs.columns)] * 2, docs.schema)
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), odd).isEmpty()
+        kept[name] = stage(spark, nulls, odd).count()
+    # No language can be told without text; copies are reduced to one; a mix takes wordless documents never.
+    assert kept == {"language": 0, "near_duplicates": 1, "decontamination": 2, "mixing": 0, "sharding": 2}
