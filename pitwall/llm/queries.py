@@ -88,7 +88,7 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices in all documents."""
-    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    notices = spark.createDataFrame(licenses.standard_templates(), "license string, text string")
     return licenses.scan_licenses(_read(spark, root, "documents"), notices).withColumnRenamed("id", "doc_id")
 
 

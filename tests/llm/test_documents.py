@@ -232,6 +232,23 @@ def test_licenses_are_found_whole(spark, docs, none):
     assert licenses.scan_licenses(docs, templates).isEmpty() and licenses.scan_licenses(none, templates).isEmpty()
 
 
+def test_each_license_text_and_header_is_told_from_the_others(spark):
+    known = licenses.standard_templates()
+    templates = spark.createDataFrame(known, "license string, text string")
+    mit = next(text for name, text in known if name == "MIT" and len(text) > 500)
+    rows = [(i, "\n".join(f" * {line}" for line in text.splitlines()), [name]) for i, (name, text) in enumerate(known) if " OR " not in text]
+    gpl = next(text for name, text in known if name == "GPL-2.0" and len(text) > 5000)
+    rows += [
+        (9001, "This tool is licensed under the MIT License.", ["MIT"]), (9002, gpl + "\nReleased under the MIT License\n" + gpl, ["GPL-2.0", "MIT"]),
+        (9003, "// SPDX-License-Identifier: MIT", ["MIT"]), (9004, "some words " * 300 + mit + " more words" * 300, ["MIT"]),
+        (9005, "This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ]
+    got = defaultdict(list)
+    for x in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string, want array<string>"), templates).collect():
+        got[x.id].append(x.license)
+    assert {i: sorted(got[i]) for i, _, _ in rows} == {i: want for i, _, want in rows}
+
+
 def test_tokens_of_lines_add_up(docs, none):
     ranks = tokens.default_ranks()
     for rule in tokens.RULES:
