@@ -90,7 +90,7 @@ def occurrences(text: str | None) -> list[dict]:
     return made
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = 3, confidence: float = 0.8, turns: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = 3, confidence: float = 0.8) -> DataFrame:
     """Personal data in every whole text.
 
     Returns ``id``, ``base`` (spans in a known format) and ``spans`` (these and the ones
@@ -99,7 +99,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     holds at least ``support`` different instances of the kind and these are at least
     ``confidence`` of all instances there; an instance without known format joins a
     kind when its contexts together are that sure.  Instances found this way vouch for
-    further contexts, ``turns`` times.
+    further contexts, until a turn adds none.
 
     A null or empty text has no spans.  Repeated rows are each answered and count
     once as instances.  An empty table gives an empty result.
@@ -111,16 +111,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned = keep(scan_texts(docs, [id_col], text_col, [StructField("found", OCCURRENCES)], make).select(F.col(f"row.`{id_col}`").alias("id"), "found", F.monotonically_increasing_id().alias("number")), "occurrences")
     every = scanned.select("number", F.explode("found").alias("x")).select("number", "x.*")
     edges = every.select(F.explode("contexts").alias("context"), "instance", "kind").groupBy("context", "instance").agg(F.max("kind").alias("kind"))
-    held = edges.groupBy("context").agg(F.count("*").alias("held"), F.count("kind").alias("known")).where((F.col("held") >= support) & (F.col("known") < F.col("held")) & (F.col("known") > 0))
+    held = edges.groupBy("context").agg(F.count("*").alias("held"), F.count("kind").alias("known")).where((F.col("held") >= support) & (F.col("known") < F.col("held")))
     edges = keep(edges.join(held.drop("known"), "context"), "contexts")
     seeds = edges.where("kind is not null").select("instance", "kind", F.lit(1.0).alias("trust")).distinct()
-    trusted, joined = seeds, None
-    for _ in range(turns):
+    trusted, before, reached = seeds, -1, 0
+    while reached > before:
         scores = edges.drop("kind").join(trusted, "instance").groupBy("context", "kind").agg(F.sum("trust").alias("sum"), (F.sum("trust") / F.first("held")).alias("sure"))
         scores = scores.where((F.col("sum") >= support) & (F.col("sure") >= confidence))
         doubt = F.exp(F.sum(F.log(1 - F.least("sure", F.lit(0.99)))))
         joined = keep(edges.where("kind is null").drop("kind").join(scores, "context").groupBy("instance", "kind").agg((1 - doubt).alias("trust")).where(F.col("trust") >= confidence), "trusted")
         trusted = seeds.unionByName(joined)
+        before, reached = reached if before >= 0 else 0, joined.count()
     best = joined.groupBy("instance").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("joined"))
     added = every.where("kind is null").join(best, "instance").groupBy("number").agg(F.collect_list(F.struct(F.col("joined").alias("kind"), "start", "end")).alias("added"))
     base = F.transform(F.filter("found", lambda x: x.kind.isNotNull()), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))
