@@ -22,6 +22,7 @@ LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match never begins inside a run of digits
 NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+GROUPED = re.compile(r"(?:[0-9]{1,3}[\x20.-]?)?\([0-9]{1,5}\)[\x20.-]?[0-9](?:[\x20.-]?[0-9])+|[0-9](?:[\x20.-]?[0-9])+")
 SPELT_EMAIL = re.compile(r"\b[\w.-]{1,64} ?[(\[{ ]at[)\]} ] ?[\w-]{1,64} ?[(\[{ ]dot[)\]} ] ?[a-z]{2,10}\b", re.ASCII)
 DIGITS = re.compile(r"[0-9]+")
 
@@ -39,8 +40,8 @@ def passes_luhn(digits: str) -> bool:
 
 
 def known_formats(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """Spans (kind, start, end) in a known format, and numbers that look like one but fail it."""
-    found, failed, done = [], [], 0
+    """Spans (kind, start, end) in a known format, and whole groups of numbers that may be one."""
+    found, done = [], 0
     for m in DOMAIN.finditer(text):
         start = m.start()
         while start > done and LOCAL.match(text, start - 1):
@@ -56,21 +57,20 @@ def known_formats(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
             digits = "".join(DIGITS.findall(m[0]))
             if 13 <= len(digits) <= 19 and passes_luhn(digits):
                 found.append((2, *m.span()))
-            elif 7 <= len(digits) <= 19:
-                failed.append(m.span())
     for m in PHONE.finditer(text):
         if 9 <= sum(map(len, DIGITS.findall(m[0]))) <= 15:
             found.append((3, *m.span()))
-    return found, failed
+    numbers = [m.span() for m in GROUPED.finditer(text) if m.end() - m.start() >= 7 and 7 <= sum(map(len, DIGITS.findall(m[0]))) <= 19]
+    return found, numbers
 
 
 def occurrences(text: str | None) -> list[dict]:
     """Identifiers and possible identifiers (kind null) of one text, each with its contexts."""
     if not text:
         return []
-    found, failed = known_formats(text)
+    found, numbers = known_formats(text)
     taken = sorted(x[1:] for x in found)
-    possible = sorted({*failed, *(m.span() for m in SPELT_EMAIL.finditer(text))} if failed or " at " in text or "at)" in text or "at]" in text else ())
+    possible = sorted({*numbers, *(m.span() for m in SPELT_EMAIL.finditer(text))} if "dot" in text else numbers)
     free, i, reached = [], 0, 0
     for start, end in possible:
         while i < len(taken) and taken[i][0] < end:
@@ -121,7 +121,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         doubt = F.exp(F.sum(F.log(1 - F.least("sure", F.lit(0.99)))))
         joined = keep(edges.where("kind is null").drop("kind").join(scores, "context").groupBy("instance", "kind").agg((1 - doubt).alias("trust")).where(F.col("trust") >= confidence), "trusted")
         trusted = seeds.unionByName(joined)
-        before, reached = reached if before >= 0 else 0, joined.count()
+        before, reached = reached, joined.agg(F.sum(F.floor(100 * F.col("trust")))).first()[0] or 0  # trust that still grows may add more
     best = joined.groupBy("instance").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("joined"))
     added = every.where("kind is null").join(best, "instance").groupBy("number").agg(F.collect_list(F.struct(F.col("joined").alias("kind"), "start", "end")).alias("added"))
     base = F.transform(F.filter("found", lambda x: x.kind.isNotNull()), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))

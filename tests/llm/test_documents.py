@@ -232,18 +232,20 @@ def test_licenses_are_found_whole(spark, docs, none):
     assert licenses.scan_licenses(docs, templates).isEmpty() and licenses.scan_licenses(none, templates).isEmpty()
 
 
+def test_possible_identifiers_are_taken_whole():
+    # All identifiers are made up for this test.
+    for text in ["(212) 555-0143", "212.555.0143", "1 (212) 555-0143", "name{at}host{dot}com", "name (at) host (dot) com", "name at host dot com"]:
+        assert [(x["kind"], x["instance"]) for x in personal_data.occurrences(f"call {text} now")] == [(None, text)]
+
+
 def test_found_identifiers_vouch_for_further_contexts(spark):
-    # Made-up numbers: those of the first context are valid cards, all others are known by their contexts alone.
+    # Made-up numbers: the first seven are valid cards, the others are known by their contexts alone.
     def card(n, valid):
         digit = next(d for d in range(10) if personal_data.passes_luhn(f"{n:015d}{d}"))
         return f"{n:015d}{digit if valid else (digit + 1) % 10}"
 
-    first = 400000000000000
-    texts = [f"begin context0 {card(first + i, True)}" for i in range(40)]
-    for step in range(5):
-        for i in range(4):
-            number = card(first + 100 * (step + 1) + i, False)
-            texts += [f"begin context{step} {number}", f"begin context{step + 1} {number}"]
+    numbers = [card(400000000000000 + i, i < 7) for i in range(15)]
+    texts = [f"begin context{k} {number}" for k in range(8) for number in numbers[k : k + 8]]  # each context has one number more than the one before
     got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert all(len(x.spans) == 1 and x.spans[0].kind == 2 for x in got) and len(got) == len(texts)
 
