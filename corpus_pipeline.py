@@ -19,8 +19,14 @@ from pitwall.sources.tables import table_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without any letter."""
-    found = language.identify_languages(docs, language.learn_languages(docs), docs.columns)
+    """Drop documents in which no language can be recognised: those without any letter.
+
+    Where no document names its language, none can be learned, and letters alone decide.
+    """
+    model = language.learn_languages(docs)
+    if not model.langs:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model, docs.columns)
     return found.where(F.col("lang") != language.UNKNOWN).select("row.*")
 
 

@@ -18,6 +18,11 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     assert docs.select("shard").distinct().count() == 8
 
 
+def test_texts_stay_when_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "a readable text", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id int, text string, lang string")
+    assert sorted(x.doc_id for x in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_one_of_repeated_rows_stays(spark):
     text = "one and the same text for all of them"
     rows = [(1, text), (1, text), (2, text), (None, text + " but for this ending that differs a lot"), (3, None), (3, None)]
