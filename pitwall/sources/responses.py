@@ -46,6 +46,11 @@ def typed_records(
     )
 
 
+def is_successful() -> Column:
+    """Whether a response has status 200 and an array as body."""
+    return F.coalesce((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\["), F.lit(False))
+
+
 def latest_successful(responses: DataFrame, endpoint: str, per: list[str] | None = None) -> DataFrame:
     """The body of the latest successful response of ``endpoint`` per session.
 
@@ -55,9 +60,7 @@ def latest_successful(responses: DataFrame, endpoint: str, per: list[str] | None
     aggregate, and repeated landed rows count once.
     """
     per = per or ["session_key"]
-    ok = responses.filter(
-        (F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[")
-    )
+    ok = responses.filter((F.col("endpoint") == endpoint) & is_successful())
     return ok.groupBy(*per).agg(
         F.max(F.struct("fetched_at", "request_id", "body")).alias("chosen")
     ).select(*per, F.col("chosen.body").alias("body"), F.col("chosen.request_id").alias("request_id"))

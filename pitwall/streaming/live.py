@@ -200,7 +200,7 @@ def run_response_upsert(spark: SparkSession, stream: DataFrame, work: str, endpo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter(F.col("endpoint") == endpoint)
-        good = F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False))
+        good = responses.is_successful()
         append_changes(mine.filter(good).select("session_key", "fetched_at", "request_id", records), f"{work}/applied", batch_id)
         append_changes(mine.filter(~good).select(FAILED_SCHEMA.fieldNames()), f"{work}/quarantine", batch_id)
 

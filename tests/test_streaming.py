@@ -97,6 +97,18 @@ def test_streaming_response_upsert(spark, root, scratch):
     assert quarantine.count() == failed.select("request_id").distinct().count()
 
 
+def test_error_object_with_status_200_is_set_apart(spark, scratch):
+    # Made-up responses: an error object follows the session's weather.
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    rows = [(1, 7, "weather", "2024-01-01 10:00:00", 200, '[{"session_key": 7}]', None), (2, 7, "weather", "2024-01-01 11:00:00", 200, '{"detail": "none"}', None)]
+    table = spark.createDataFrame(rows, "request_id bigint, session_key bigint, endpoint string, fetched_at string, http_status int, body string, error string")
+    table = table.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    table.write.parquet(source)
+    result = live.run_response_upsert(spark, live.read_arrivals(spark, source, table.schema, 1), work)
+    assert [x.session_key for x in result.collect()] == [7]
+    assert [x.request_id for x in live.failed_responses(spark, work).collect()] == [2]
+
+
 def test_interrupted_and_replayed_batches_change_nothing(spark, scratch):
     # Made-up rows; the second batch fails on its first write, after one of its rows.
     source, out, checkpoint = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
