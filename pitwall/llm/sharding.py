@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ RANGE_BITS = 12
 #: Capacities that one look at the sums tells apart.
 CANDIDATES = 64
 
-#: Running sums that the last, exact part of the search may take from the table.
-EXACT_SUMS = 100_000
-
 
 def greedy_cuts(sums: DataFrame, shards: int, capacities: list[int]) -> list[list[int]]:
     """Where each capacity ends its shards: at the last sum within reach of the previous end."""
@@ -37,9 +32,8 @@ def smallest_capacity(sums: DataFrame, shards: int) -> tuple[int, list[int]]:
     """The least capacity at which ``shards`` contiguous shards hold everything, and the cuts.
 
     ``sums`` has each group's ``size`` and the running sum ``upto`` in the groups' order.
-    A few capacities are checked at once until those left to choose from differ so
-    little that their cuts lie in narrow bands; the sums in these are then searched
-    by halves.
+    A few capacities are checked at once, then some between the last that was too small
+    and the first that sufficed, until these differ by one.
     """
     total, largest = sums.agg(F.max("upto"), F.max("size")).first()
     if not total:
@@ -54,20 +48,8 @@ def smallest_capacity(sums: DataFrame, shards: int) -> tuple[int, list[int]]:
         if not good:
             return tried[0], cuts[0][1:]
         low, high = tried[good - 1], tried[good]
-        if (high - low) * shards * shards <= EXACT_SUMS or high - low == 1:
-            break
-    bands = zip(cuts[good - 1][1:], cuts[good][1:])
-    inside = sorted(x.upto for x in sums.where(" or ".join(f"upto between {a} and {b}" for a, b in bands)).select("upto").collect())  # a sum is a byte from the next at least
-    ends = cuts[good][1:]
-    while high - low > 1:
-        middle, tried_ends = (low + high) // 2, [0]
-        for _ in range(shards):
-            tried_ends.append(inside[bisect_right(inside, tried_ends[-1] + middle) - 1])
-        if tried_ends[-1] >= total:
-            high, ends = middle, tried_ends[1:]
-        else:
-            low = middle
-    return high, ends
+        if high - low == 1:
+            return high, cuts[good][1:]
 
 
 def text_group(text_col: str) -> Column:

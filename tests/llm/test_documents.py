@@ -141,6 +141,15 @@ def test_smallest_capacity_equals_brute_force(spark, shards):
     assert cuts[-1] == sum(sizes) and max(np.diff([0, *cuts])) <= capacity
 
 
+def test_few_sums_leave_the_table(spark, monkeypatch):
+    sizes = [3] * 300 + [200] + [3] * 300
+    sums = spark.createDataFrame(list(zip(sizes, np.cumsum(sizes).tolist())), "size bigint, upto bigint")
+    taken, collect = [], type(sums).collect
+    monkeypatch.setattr(type(sums), "collect", lambda df: taken.append(collect(df)) or taken[-1])
+    assert sharding.smallest_capacity(sums, 8)[0] == least_capacity(sizes, 8)
+    assert max(map(len, taken)) <= sharding.CANDIDATES + 1
+
+
 def test_shards_are_whole_and_gapless(docs, none):
     got = sharding.shard_documents(docs, 4).collect()
     slots, shards = defaultdict(list), defaultdict(set)
