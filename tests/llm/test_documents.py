@@ -142,11 +142,11 @@ def test_smallest_capacity_equals_brute_force(spark, shards):
 
 
 def test_few_sums_leave_the_table(spark, monkeypatch):
-    sizes = [3] * 300 + [200] + [3] * 300
-    sums = spark.createDataFrame(list(zip(sizes, np.cumsum(sizes).tolist())), "size bigint, upto bigint")
+    sizes = [3] * 78 + [600] + [3] * 822  # some capacities end a shard before the large group, the next after it
+    sums = spark.createDataFrame(list(zip(sizes, np.cumsum(sizes).tolist())), "size bigint, upto bigint").coalesce(1)
     taken, collect = [], type(sums).collect
     monkeypatch.setattr(type(sums), "collect", lambda df: taken.append(collect(df)) or taken[-1])
-    assert sharding.smallest_capacity(sums, 8)[0] == least_capacity(sizes, 8)
+    assert sharding.smallest_capacity(sums, 4)[0] == least_capacity(sizes, 4)
     assert max(map(len, taken)) <= sharding.CANDIDATES + 1
 
 
@@ -254,7 +254,7 @@ def test_found_identifiers_vouch_for_further_contexts(spark):
         return f"{n:015d}{digit if valid else (digit + 1) % 10}"
 
     numbers = [card(400000000000000 + i, i < 7) for i in range(15)]
-    texts = [f"begin context{k} {number}" for k in range(8) for number in numbers[k : k + 8]]  # each context has one number more than the one before
+    texts = [f"begin context{'abcdefgh'[k]} {number}" for k in range(8) for number in numbers[k : k + 8]]  # each context has one number more than the one before
     got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert all(len(x.spans) == 1 and x.spans[0].kind == 2 for x in got) and len(got) == len(texts)
 
