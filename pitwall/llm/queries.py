@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language, licenses, mixing, personal_data, sharding, simhash, tokens, url_filter, vectors
+from pitwall.llm import clusters, decontamination, language, licenses, mixing, packing, personal_data, sharding, simhash, tokens, url_filter, vectors
 from pitwall.sources.tables import table_path
 
 #: Rules of the page filter: host, then the beginning of a path.
@@ -96,3 +98,16 @@ def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding; one of each group is kept."""
     found = vectors.near_vectors(_read(spark, root, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest of 16 centroids for every embedding, with the spread of its cluster."""
+    found = clusters.cluster_vectors(_read(spark, root, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 4096 tokens: where every piece of every document lies."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_read(spark, root, "documents"), ["doc_id"], vocabulary)
+    return packed.select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
