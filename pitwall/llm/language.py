@@ -82,19 +82,26 @@ class Model:
         return weights
 
 
+def last_digest(texts: int, wanted: int) -> int:
+    """The signed 64-bit number below which about ``wanted`` of so many evenly spread digests lie."""
+    return min((1 << 64) - 1, (wanted << 64) // max(1, texts)) - (1 << 63)
+
+
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit trigram models on labelled documents.
 
-    At most about ``sample_docs`` documents of each language are read, chosen by the
-    hash of their text.  Rows without text or language teach nothing; without any
-    labelled row the model knows no language.
+    At most about ``sample_docs`` different texts of each language are read, and one at
+    least.  They are those with the smallest hashes, so copies neither add to a text's
+    weight nor keep others out.  Rows without text or language teach nothing; without
+    any labelled row the model knows no language.
     """
     labelled = docs.select(F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").cast("string").alias("text")).where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().collect()  # one row for each language
+    labelled = labelled.withColumn("digest", F.xxhash64("text"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("digest").alias("texts"), F.min("digest").alias("least")).collect()  # one row for each language
     if not sizes:
         return Model({})
-    part = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, int(min(1.0, sample_docs / n) * (1 << 20)))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part[F.col("lang")])
+    last = F.create_map(*[F.lit(x).cast(kind) for found in sizes for x, kind in ((found.lang, "string"), (max(last_digest(found.texts, sample_docs), found.least), "bigint"))])
+    chosen = labelled.where(F.col("digest") <= last[F.col("lang")]).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}

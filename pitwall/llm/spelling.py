@@ -27,7 +27,7 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 BUCKET_LETTERS, BLOCK_LETTERS = 1 << 13, 1 << 15
 
 #: Letters compared at once.
-CELLS = 1 << 23
+CELLS = 1 << 21
 
 
 def count_words(docs: DataFrame, text_col: str = "text", pattern: str = LETTERS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,29 @@ from pitwall.llm.shared import scan_texts
 #: How the vocabulary's texts are cut before pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that looking for its end, as the pattern does, would exhaust the stack.
+LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{10000,}")
+
 RULES = ("first", "largest", "split")
 
 
+class Encoder:
+    """Encodes texts of any kind and length."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Tokens of a text.  Long white space is cut where the pattern cuts it: before its last character, if a word follows."""
+        tokens, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            tokens += self.words.encode_ordinary(text[at : space.start()]) + self.spaces.encode_ordinary(text[space.start() : end])
+            at = end
+        return tokens + self.words.encode_ordinary(text[at:])
+
+
 def section_counts(token_bytes: np.ndarray, section_starts: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section, from token lengths and section starts in bytes.
 
@@ -64,7 +85,7 @@ def count_tokens(docs: DataFrame, carry: list[str], ranks_path: str, text_col: s
 
     def make():
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        encoder = Encoder(table)
         lengths = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             lengths[rank] = len(token)
@@ -72,7 +93,7 @@ def count_tokens(docs: DataFrame, carry: list[str], ranks_path: str, text_col: s
         def count(text: str | None) -> tuple[int, list[float]]:
             if text is None:
                 return 0, []
-            tokens = np.array(encoding.encode_ordinary(text), np.int64)
+            tokens = np.array(encoder.encode(text), np.int64)
             breaks = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10) + 1
             return len(tokens), section_counts(lengths[tokens], np.concatenate(([0], breaks)), rule).tolist()
 

@@ -37,7 +37,7 @@ class Cascade:
     def passes(self, key: Column, level: int) -> Column:
         """Whether the filter of one level lets the key through."""
         words, hashes, bits = self.levels[level]
-        array = F.lit(words)
+        array = F.lit(words).cast("array<bigint>")  # small words alone would make it an array of 32-bit numbers
         found = F.lit(True)
         for i in range(hashes):
             place = _place(key, level, i, bits)
