@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import approx, archive, ingest, models, quality, racecraft, reports, summaries
+from pitwall.operators import approx, archive, championship, identity, ingest, models, pace, pitstops, quality, racecraft, reports, summaries
 from pitwall.operators.ingest import as_date
 from pitwall.functions.columns import iso_date_part, iso_time_part
 from pitwall.sources import conform, responses
@@ -455,3 +455,41 @@ def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
 def driver_careers(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return racecraft.driver_careers(star.feeds.drivers_data, star.race_result)
+
+
+def pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    return pitstops.pit_stops(Feeds(spark, root).laps_data)
+
+
+def undercuts(spark: SparkSession, root: str) -> DataFrame:
+    return pitstops.undercuts(Feeds(spark, root).laps_data)
+
+
+def stint_pace_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return pitstops.stint_pace_breaks(Feeds(spark, root).laps_data)
+
+
+def slow_phases(spark: SparkSession, root: str) -> DataFrame:
+    return pace.slow_phases(Feeds(spark, root).laps_data)
+
+
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    shared_root(spark)
+    return pace.driver_car_effects(pace.pace_observations(feeds.laps_data, feeds.drivers_data, feeds.session_info))
+
+
+def points_cube(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return championship.points_cube(star.race_result, star.feeds.session_info, star.feeds.drivers_data)
+
+
+def title_race(spark: SparkSession, root: str) -> DataFrame:
+    """Points are the archival provider's own."""
+    feeds = Feeds(spark, root)
+    return championship.title_race(archive.flatten_results(feeds.race_results), feeds.season_schedule)
+
+
+def driver_identity_match(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return identity.driver_identity_match(feeds.race_results, feeds.drivers_data, feeds.session_info)

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall import schemas
-from pitwall.operators import ingest, models, summaries
+from pitwall.functions.columns import instant
+from pitwall.operators import ingest, models, racecraft, summaries
 from pitwall.sources import responses
 from pitwall.sources.changes import BATCH, append_changes, newest, read_changes
 
@@ -108,6 +109,18 @@ def live_best_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def live_lap_times(laps: DataFrame) -> DataFrame:
+    """Least time and earliest readable start of every lap of every car."""
+    return laps.groupBy("session_key", "driver_number", "lap_number").agg(
+        F.min("lap_duration").alias("lap_duration"), F.min(instant("date_start")).alias("at"))
+
+
+def live_weather_samples(samples: DataFrame) -> DataFrame:
+    """One weather sample for each instant of a session; of several the one with the greatest date text."""
+    timed = samples.select("session_key", instant("date").alias("at"), F.struct("date", "track_temperature", "rainfall").alias("value"))
+    return timed.dropna(subset=["session_key", "at"]).groupBy("session_key", "at").agg(F.max("value").alias("value"))
+
+
 WINDOW = "10 minutes"
 
 
@@ -151,6 +164,22 @@ def run_keyed_view(
     return newest(read_changes(spark, out_path, view.schema), keys)
 
 
+def run_live_timing_board(spark: SparkSession, laps: DataFrame, positions: DataFrame, weather: DataFrame, work: str) -> DataFrame:
+    """The timing board from three streams that arrive in any order.
+
+    Each stream keeps its own state: cars' positions, lap times and weather samples.  The
+    board joins their newest rows, so a lap that comes before its weather, or long
+    after it, meets it all the same, which no watermark could promise.
+    """
+    views = {
+        "positions": (live_car_positions(positions), ["session_key", "driver_number"]),
+        "lap_times": (live_lap_times(laps), ["session_key", "driver_number", "lap_number"]),
+        "samples": (live_weather_samples(weather), ["session_key", "at"]),
+    }
+    return racecraft.timing_board(**{
+        name: run_keyed_view(spark, view, keys, f"{work}/{name}", f"{work}/_checkpoint/{name}") for name, (view, keys) in views.items()})
+
+
 def run_live_driver_standings(
     spark: SparkSession,
     events: DataFrame,
