@@ -19,8 +19,8 @@ ANSWER_LAPS = 3
 #: What a further run must save in squared seconds to be worth a cut.
 RUN_PENALTY = 2.0
 
-#: Cells of padded lap times that are worked on at once.
-CELLS = 1 << 20
+#: Stints that are cut at once.
+SIDE_BY_SIDE = 256
 
 
 def pit_stops(laps: DataFrame) -> DataFrame:
@@ -126,10 +126,8 @@ def stint_pace_breaks(laps: DataFrame, penalty: float = RUN_PENALTY) -> DataFram
         for batch in batches:
             sizes = batch.column(2).value_lengths().to_numpy()
             order = np.argsort(sizes, kind="stable")  # little padding
-            at = 0
-            while at < len(order):
-                rows = order[at : at + max(1, CELLS // max(1, int(sizes[order[at:]][: CELLS // max(1, int(sizes[order[at]]))].max())))]
-                at += len(rows)
+            for at in range(0, len(order), SIDE_BY_SIDE):
+                rows = order[at : at + SIDE_BY_SIDE]
                 part = batch.take(pa.array(rows))
                 laps, lengths = part.column(2).flatten(), sizes[rows]
                 inside = np.arange(lengths.max()) < lengths[:, None]

@@ -26,4 +26,4 @@ def test_matches_reference_odd(spark, odd, name):
 
 def test_every_reference_has_a_job():
     missing = [n for n in NAMES if not hasattr(jobs, n)]
-    assert set(missing) <= {"live_car_positions", "live_best_laps", "live_weather_windows"}
+    assert set(missing) <= {"live_car_positions", "live_best_laps", "live_weather_windows", "live_pit_stops", "live_timing_board"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import sql
+from pitwall.operators.pitstops import pit_stops
 from pitwall.plans import jobs
 from pitwall.sources import changes
 from pitwall.sources.tables import read_table
@@ -69,6 +70,23 @@ def test_live_best_laps(spark, root, scratch):
     assert_same_rows(result, sql.reference_sql("live_best_laps"), root)
 
 
+def test_live_pit_stops(spark, root, scratch):
+    run = _keyed(spark, scratch, pit_stops, ["session_key", "driver_number", "lap_number"])
+    result = _run_in_two_starts(spark, root, "laps_data", scratch, run)
+    assert_same_rows(result, sql.reference_sql("live_pit_stops"), root)
+
+
+def test_live_timing_board(spark, root, scratch):
+    """Weather and positions arrive in other orders than the laps, partly after a restart."""
+    tables, work = ["laps_data", "position_data", "weather_info"], os.path.join(scratch, "work")
+    for parts in ([0, 1, 2], [3, 4, 5]):
+        for table in tables:
+            _write_arrivals(spark, root, table, os.path.join(scratch, table), parts)
+        streams = [live.read_arrivals(spark, os.path.join(scratch, t), schemas.TABLES[t], 2) for t in tables]
+        result = live.run_live_timing_board(spark, *streams, work)
+    assert_same_rows(result, sql.reference_sql("live_timing_board"), root)
+
+
 def test_live_weather_windows(spark, root, scratch):
     run = _keyed(spark, scratch, live.live_weather_windows, ["session_key", "window_start"])
     result = _run_in_two_starts(spark, root, "weather_info", scratch, run)
