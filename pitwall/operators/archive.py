@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -250,6 +250,44 @@ def explode_results(archive: DataFrame) -> DataFrame:
     )
 
 
+def latest_readable(archive: DataFrame) -> DataFrame:
+    """The latest readable response of each request (kind, season and round; nulls are equal).
+
+    A response is readable if it holds a list of races, even an empty one.
+    """
+    races = F.from_json("body", ENVELOPE)["MRData"]["RaceTable"]["Races"]
+    readable = archive.filter(races.isNotNull())
+    last = readable.groupBy("kind", "season", "round").agg(F.max(F.struct("fetched_at", "response_id")).alias("last"))
+    return readable.join(last.select("last.response_id"), "response_id", "left_semi").select(archive.columns)
+
+
+def loaded_results(archive: DataFrame) -> DataFrame:
+    """Result envelopes in the shape of the provider's result table, whose nested objects are text."""
+    race = _races(archive, "results").select(F.get("races", F.lit(0)).alias("race"))
+    cars = race.select("race.season", "race.round", F.explode("race.Results").alias("x"))
+    types = {"number": "int", "position": "int", "points": "double", "grid": "int", "laps": "int"}
+    return cars.select(
+        *[F.col(f"x.{c}").try_cast(kind).alias(c) for c, kind in types.items()], "x.positionText", "x.status",
+        *[F.to_json(f"x.{c}").alias(c) for c in ("Driver", "Constructor", "Time", "FastestLap")],
+        *[F.col(c).try_cast("int").alias(c) for c in ("season", "round")])
+
+
+def loaded_schedule(archive: DataFrame) -> DataFrame:
+    """Season envelopes in the shape of the provider's calendar table, whose nested objects are text."""
+    races = _races(archive, "schedule").select(F.explode("races").alias("r"))
+    return races.select(
+        *[F.col(f"r.{c}").try_cast("int").alias(c) for c in ("season", "round")], "r.url", "r.raceName", F.col("r.date").try_cast("date").alias("date"), "r.time",
+        *[F.to_json(f"r.{c}").alias(c) for c in ("Circuit", "FirstPractice", "SecondPractice", "ThirdPractice", "Qualifying", "Sprint")])
+
+
+def season_standings(results: DataFrame) -> DataFrame:
+    """Races, wins, points and rank of every driver of a season, by the provider's own points."""
+    totals = results.filter("driver_id is not null").groupBy("season", "driver_id").agg(
+        F.count_distinct("round").alias("races"), F.count_if(F.col("position") == 1).alias("wins"), F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+    order = Window.partitionBy("season").orderBy(F.desc("points"))  # a season's drivers
+    return totals.withColumn("rank", F.dense_rank().over(order).cast("bigint"))
+
+
 def schedule_with_meeting(schedule: DataFrame, meetings: DataFrame) -> DataFrame:
     """Match calendar races to live-feed meetings by season and first-practice date.
 

@@ -101,13 +101,14 @@ def _with_running_total(rows: DataFrame, by: str) -> DataFrame:
     """``rows`` with the points of ``by`` in the season up to each row's date.
 
     Rows on one date share a total, and rows without a date get the whole season's.
-    The points are summed by date first, so the window sees a year's days at most.
+    A date's rows are gathered first and go through the running total together, so
+    the input is computed once and the window sees a year's days at most.
     """
-    days = rows.groupBy(F.col(by).alias("_by"), F.col("season").alias("_season"), F.col("race_date").alias("_date")).agg(F.sum("points").alias("_points"))
-    order = Window.partitionBy("_by", "_season").orderBy(F.asc_nulls_last("_date"))
-    running = days.select("_by", "_season", "_date", F.sum("_points").over(order).cast("bigint").alias("cumulative_points"))
-    same = F.col(by).eqNullSafe(F.col("_by")) & F.col("season").eqNullSafe(F.col("_season")) & F.col("race_date").eqNullSafe(F.col("_date"))
-    return rows.join(running, same).select(*rows.columns, "cumulative_points")
+    keys = [by, "season", "race_date"]
+    days = rows.groupBy(*keys).agg(F.sum("points").alias("_points"), F.collect_list(F.struct(*[c for c in rows.columns if c not in keys])).alias("_rows"))
+    order = Window.partitionBy(by, "season").orderBy(F.asc_nulls_last("race_date"))
+    running = days.select(*keys, F.sum("_points").over(order).cast("bigint").alias("cumulative_points"), "_rows")
+    return running.select(*keys, "cumulative_points", F.inline("_rows")).select(*rows.columns, "cumulative_points")
 
 
 def driver_cumulative_pts(results: DataFrame, meetings: DataFrame, drivers: DataFrame) -> DataFrame:

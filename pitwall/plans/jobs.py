@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import approx, archive, championship, identity, ingest, models, pace, pitstops, quality, racecraft, reports, summaries
+from pitwall.operators import approx, archive, championship, coverage, identity, ingest, models, pace, pitstops, quality, racecraft, reports, summaries
 from pitwall.operators.ingest import as_date
 from pitwall.functions.columns import iso_date_part, iso_time_part
 from pitwall.sources import conform, responses
@@ -426,6 +426,11 @@ def lowercase_columns(spark: SparkSession, root: str) -> DataFrame:
     return conform.lowercase_columns(Feeds(spark, root).race_results)
 
 
+def feed_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    f = Feeds(spark, root)
+    return coverage.feed_coverage(f.session_info, f.drivers_data, f.position_data, f.laps_data, f.weather_info, run_date(spark, as_of))
+
+
 # -- race analysis ---------------------------------------------------------
 
 def race_position_changes(spark: SparkSession, root: str) -> DataFrame:

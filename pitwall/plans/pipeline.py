@@ -20,16 +20,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.operators import history, ingest, models, quality, reports, summaries
+from pitwall.operators import archive, history, ingest, models, quality, reports, summaries
 from pitwall.operators.ingest import as_date
 from pitwall.plans.history_runs import record_snapshot
 from pitwall.plans.jobs import Star, run_date
-from pitwall.session import new_work_dir
+from pitwall.session import new_work_dir, side_by_side
 from pitwall.sources import exports, landing, responses, versioned
 from pitwall.sources.conform import conform_schema
 from pitwall.sources.tables import Feeds
@@ -47,10 +48,13 @@ HISTORY_NAME = "snapshot_dim_driver"
 NEXT_REFRESH = dt.date(2029, 7, 15)
 
 
-def _counts(spark: SparkSession, label: str, frames: dict[str, DataFrame | None]) -> DataFrame:
-    """One row per name with the row count of its frame (0 when absent)."""
-    rows = [(name, df.count() if df is not None else 0) for name, df in frames.items()]
-    return spark.createDataFrame(rows, f"{label} string, row_count bigint")
+def _row_counts(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, int]:
+    return side_by_side(spark, {name: df.count for name, df in frames.items()})
+
+
+def _counts(spark: SparkSession, label: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """One row per name with the row count of its frame."""
+    return spark.createDataFrame(list(_row_counts(spark, frames).items()), f"{label} string, row_count bigint")
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -76,6 +80,10 @@ class Warehouse:
         version = versioned.write_version(df, path)
         return self.spark.read.parquet(versioned.version_path(path, version))
 
+    def store_all(self, area: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store tables that don't depend on each other, at the same time."""
+        return side_by_side(self.spark, {name: partial(self.store, area, name, df) for name, df in frames.items()})
+
 
 # -- staging ---------------------------------------------------------------
 
@@ -105,15 +113,16 @@ def stage(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str,
     computed once: it is written, and committed only if the written files hold
     rows (checking first would run the position reduction twice).
     """
-    for feed, batch in staged_batches(raw, as_of).items():
+    def stage_feed(feed: str, batch: DataFrame) -> DataFrame:
         path = wh.table("staging", feed)
         typed = conform_schema(batch, schemas.LIVE_FEEDS[feed])
         folder = versioned.write_version(typed, path, skip_empty=True)
         if folder is not None:
-            current = wh.spark.read.parquet(versioned.version_path(path, folder))
-        else:
-            current = versioned.read_latest(wh.spark, path)
-        wh.staged[feed] = current if current is not None else _empty(wh.spark, schemas.LIVE_FEEDS[feed])
+            return wh.spark.read.parquet(versioned.version_path(path, folder))
+        current = versioned.read_latest(wh.spark, path)
+        return current if current is not None else _empty(wh.spark, schemas.LIVE_FEEDS[feed])
+
+    wh.staged.update(side_by_side(wh.spark, {feed: partial(stage_feed, feed, batch) for feed, batch in staged_batches(raw, as_of).items()}))
     return wh.staged
 
 
@@ -147,8 +156,7 @@ def stage_new(wh: Warehouse, raw: dict[str, DataFrame], as_of: dt.date) -> dict[
         **{feed: child(feed) for feed in ("drivers_data", "laps_data", "weather_info")},
         "position_data": ingest.final_positions(child("position_data"), sessions),
     }
-    for feed, batch in batches.items():
-        wh.staged[feed] = wh.store("staging", feed, conform_schema(batch, schemas.LIVE_FEEDS[feed]))
+    wh.staged.update(wh.store_all("staging", {feed: conform_schema(batch, schemas.LIVE_FEEDS[feed]) for feed, batch in batches.items()}))
     return wh.staged
 
 
@@ -175,8 +183,7 @@ def build_models(wh: Warehouse, run_ts: dt.datetime) -> dict[str, DataFrame]:
         "fastest_lap": models.fastest_lap(laps),
         "weather_data": models.weather_data(staged["weather_info"]),
     }
-    for name, df in built.items():
-        wh.models[name] = wh.store("models", name, df)
+    wh.models.update(wh.store_all("models", built))
     return wh.models
 
 
@@ -248,12 +255,12 @@ def dashboard_files(wh: Warehouse, as_of: dt.date) -> dict[str, tuple[DataFrame,
 
 
 def write_exports(wh: Warehouse, as_of: dt.date) -> dict[str, DataFrame]:
-    written = {}
-    for file_name, (df, order) in dashboard_files(wh, as_of).items():
+    def write(file_name: str, df: DataFrame, order: list) -> DataFrame:
         path = wh.table("exports", file_name)
         exports.export_csv(df, path, order)
-        written[file_name] = exports.read_export(wh.spark, path, df.schema)
-    return written
+        return exports.read_export(wh.spark, path, df.schema)
+
+    return side_by_side(wh.spark, {name: partial(write, name, df, order) for name, (df, order) in dashboard_files(wh, as_of).items()})
 
 
 # -- runnable jobs of (spark, root) ---------------------------------------
@@ -294,11 +301,10 @@ def materialize_models(spark: SparkSession, root: str, as_of=None, warehouse: st
     day = run_date(spark, as_of)
     wh = _warehouse(spark, "materialize_models", warehouse)
     star = Star(spark, root)
-    for name, df in star.model_tables().items():
-        wh.models[name] = wh.store("models", name, df)
+    wh.models.update(wh.store_all("models", star.model_tables()))
     views = define_views(wh, day)
-    rows = [(n, "table", wh.models[n].count()) for n in MODEL_NAMES]
-    rows += [(n, "view", views[n].count()) for n in VIEW_NAMES]
+    counts = _row_counts(spark, {n: wh.models[n] for n in MODEL_NAMES} | views)
+    rows = [(n, "table", counts[n]) for n in MODEL_NAMES] + [(n, "view", counts[n]) for n in VIEW_NAMES]
     return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
 
 
@@ -333,10 +339,10 @@ def weekly_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str |
     _, verdict = run_checks(wh)
     passed = bool(verdict.first()["passed"])
     files = write_exports(wh, day) if passed else {}
-    rows = [(f"staged_{feed}", df.count(), True) for feed, df in wh.staged.items()]
-    rows += [(name, wh.models[name].count(), True) for name in [HISTORY_NAME, *MODEL_NAMES]]
-    rows += [(name, views[name].count(), True) for name in VIEW_NAMES]
-    rows += [(name, files[name].count() if passed else None, passed) for name in EXPORT_FILES]
+    written = {f"staged_{feed}": df for feed, df in wh.staged.items()} | {name: wh.models[name] for name in [HISTORY_NAME, *MODEL_NAMES]} | views
+    rows = [(name, count, True) for name, count in _row_counts(spark, written).items()]
+    counts = _row_counts(spark, files)
+    rows += [(name, counts.get(name), passed) for name in EXPORT_FILES]
     return spark.createDataFrame(
         [(n, c, w, passed) for n, c, w in rows],
         "name string, row_count bigint, written boolean, checks_passed boolean",
@@ -357,8 +363,8 @@ def refresh_with_quarantine(spark: SparkSession, root: str, as_of=None, warehous
     if not verdict.first()["passed"]:
         raise RuntimeError(f"checks still fail after the quarantine: {report.filter('not passed').collect()}")
     define_views(wh, day)
-    rows = [(name, wh.models[name].count(), moved[name]) for name in MODEL_NAMES]
-    rows += [(name, df.count(), None) for name, df in write_exports(wh, day).items()]
+    counts = _row_counts(spark, {name: wh.models[name] for name in MODEL_NAMES} | write_exports(wh, day))
+    rows = [(name, count, moved.get(name)) for name, count in counts.items()]
     return spark.createDataFrame(rows, "name string, row_count bigint, quarantined bigint")
 
 
@@ -408,6 +414,30 @@ def stage_feed_responses(spark: SparkSession, root: str, as_of=None, warehouse:
     return _counts(spark, "name", out)
 
 
+def archive_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh everything that comes from the archival provider; returns its season standings.
+
+    The latest readable responses are landed and staged as races and results.  From them
+    the driver, calendar, result and fastest-lap tables are written, each replaced whole.
+    """
+    wh = _warehouse(spark, "archive_refresh", warehouse)
+    feeds = Feeds(spark, root)
+    landed = wh.store("raw", "archive_responses", archive.latest_readable(feeds.archive_responses))
+    staged = wh.store_all("staging", {
+        "season_races": archive.explode_seasons(landed), "race_results": archive.explode_results(landed),
+        "loaded_schedule": archive.loaded_schedule(landed), "loaded_results": archive.loaded_results(landed),
+    })
+    schedule, results = staged["loaded_schedule"], staged["loaded_results"]
+    meetings = archive.schedule_with_meeting(schedule, feeds.meeting_info).select("season", "round", "meeting_key").distinct()
+    wh.models.update(wh.store_all("archive", {
+        "drivers": archive.flatten_drivers(results),
+        "calendar": archive.flatten_schedule(schedule).join(meetings, ["season", "round"], "left"),
+        "results": archive.flatten_results(results),
+        "fastest_laps": archive.flatten_fastest_laps(results),
+    }))
+    return archive.season_standings(staged["race_results"])
+
+
 def scan_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Land the six feeds as CSV objects and stage each as a table."""
     wh = _warehouse(spark, "scan_landing", warehouse)

@@ -5,9 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+#: Spark jobs that a pipeline step submits at the same time.
+JOBS_AT_ONCE = 8
+
 #: Session settings every job relies on.  Instants are compared in UTC, adaptive
 #: execution re-plans joins from runtime sizes (broadcasting only sides measured
 #: under the threshold, splitting skewed partitions), and ANSI mode stays on so
@@ -69,3 +78,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/pitwall/{job}/{uuid.uuid4().hex}"
+
+
+def side_by_side(spark: SparkSession, steps: dict[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent steps at the same time; their Spark jobs share the cluster.
+
+    Returns the results by name, in the given order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        return {name: future.result() for name, future in running.items()}

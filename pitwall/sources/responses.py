@@ -54,16 +54,20 @@ def is_successful() -> Column:
 def latest_successful(responses: DataFrame, endpoint: str, per: list[str] | None = None) -> DataFrame:
     """The body of the latest successful response of ``endpoint`` per session.
 
-    ``per`` names the columns of a finer request, such as one for each car of a session.
-    Success is status 200 with an array as body; the latest is the greatest fetch time,
-    then request id.  A grouped ``max`` keeps it one map-side-combined
-    aggregate, and repeated landed rows count once.
+    ``responses`` are read from the files they landed in.  ``per`` names the columns of a
+    finer request, such as one for each car of a session.  Success is status 200 with an
+    array as body; the latest is the greatest fetch time, then request id, and repeated
+    landed rows count once.
+
+    The choice is made on fetch times and the rows' places in their files; the bodies
+    are then picked by place, so none is aggregated or sorted to choose one.
     """
     per = per or ["session_key"]
-    ok = responses.filter((F.col("endpoint") == endpoint) & is_successful())
-    return ok.groupBy(*per).agg(
-        F.max(F.struct("fetched_at", "request_id", "body")).alias("chosen")
-    ).select(*per, F.col("chosen.body").alias("body"), F.col("chosen.request_id").alias("request_id"))
+    place = ["file", "row"]
+    ok = responses.filter((F.col("endpoint") == endpoint) & is_successful()).select(
+        *per, "fetched_at", "request_id", "body", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    chosen = ok.groupBy(*per).agg(F.max(F.struct("fetched_at", "request_id", *place)).alias("chosen"))
+    return ok.join(chosen.select("chosen.file", "chosen.row"), place, "left_semi").select(*per, "body", "request_id")
 
 
 def records_from_responses(responses: DataFrame, endpoint: str, schema: StructType, per: list[str] | None = None) -> DataFrame:

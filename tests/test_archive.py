@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.operators import archive
-from pitwall.plans import jobs
+from pitwall.plans import jobs, pipeline
+from pitwall.sources import versioned
 
 from helpers import normalise, spark_rows
 
@@ -225,3 +226,28 @@ def test_dict_text_keeps_every_key(spark):
     rows = spark.createDataFrame([(2020, 1, 5, text, "nan", "nan", "nan")], "season int, round int, number int, Driver string, Constructor string, Time string, FastestLap string")
     got = archive.repair_json_text(rows).first()
     assert json.loads(got.driver_json) == {"driverId": "x", "nickname": "O'Ne"} and got.time_json is None
+
+
+def test_refresh_takes_the_latest_readable_response_of_each_request(spark, scratch):
+    # Made-up envelopes; the last two answers to round 1 are an error object and broken text.
+    def body(season, round_number, *cars):
+        results = [{"number": "1", "position": str(p), "points": points, "Driver": {"driverId": name, "givenName": name.upper()}} for p, (name, points) in enumerate(cars, 1)]
+        return json.dumps({"MRData": {"RaceTable": {"Races": [{"season": str(season), "round": str(round_number), "Results": results}]}}})
+
+    def at(hour):
+        return dt.datetime(2030, 1, 1, hour)
+
+    calendar = json.dumps({"MRData": {"RaceTable": {"Races": [{"season": "2030", "round": str(r), "raceName": f"R{r}", "FirstPractice": {"date": f"2030-03-0{r}"}} for r in (1, 2)]}}})
+    rows = [
+        (1, "results", 2030, 1, at(1), body(2030, 1, ("old", "25"), ("b", "18"))), (2, "results", 2030, 1, at(2), body(2030, 1, ("a", "25"), ("b", "18"))),
+        (3, "results", 2030, 1, at(3), '{"detail": "none"}'), (4, "results", 2030, 1, at(4), "{"), (5, "results", 2030, 2, at(1), body(2030, 2, ("b", "25"), ("a", None), ("c", "18"))),
+        (6, "schedule", 2030, None, at(1), json.dumps({"MRData": {"RaceTable": {"Races": []}}})), (7, "schedule", 2030, None, at(1), calendar),
+    ]
+    spark.createDataFrame(rows, "response_id bigint, kind string, season int, round int, fetched_at timestamp, body string").write.parquet(f"{scratch}/in/archive_responses.parquet")
+    meetings = spark.createDataFrame([(50, 2030, "2030-03-01T10:00:00+00:00", "One")] * 2, "meeting_key bigint, year int, date_start string, meeting_official_name string")
+    meetings.write.parquet(f"{scratch}/in/meeting_info.parquet")
+    got = sorted(map(tuple, pipeline.archive_refresh(spark, f"{scratch}/in", f"{scratch}/out").collect()))
+    assert got == [(2030, "a", 2, 1, 25.0, 2), (2030, "b", 2, 1, 43.0, 1), (2030, "c", 1, 0, 18.0, 3)]
+    calendar = versioned.read_latest(spark, f"{scratch}/out/archive/calendar")
+    assert sorted((x["round"], x.racename, x.meeting_key) for x in calendar.collect()) == [(1, "R1", 50), (2, "R2", None)]
+    assert {x.given_name for x in versioned.read_latest(spark, f"{scratch}/out/archive/drivers").collect()} == {"A", "B", "C"}

@@ -198,9 +198,13 @@ def test_newest_version_wins_whatever_the_clock_says(spark, scratch, monkeypatch
     assert versioned.read_latest(spark, f"{scratch}/t").count() == 2
 
 
-def test_error_objects_hold_no_records(spark):
-    # Made-up responses; the second is an error object sent with status 200.
+def test_latest_response_is_chosen_without_sorting_bodies(spark, scratch):
+    # Made-up responses, landed twice; the last one is an error object sent with status 200.
     at = dt.datetime(2026, 1, 1)
-    rows = [(1, "laps", 7, at, 200, ' [{"session_key": "7", "lap_number": 3}]'), (2, "laps", 8, at, 200, '{"detail": "none"}')]
-    table = spark.createDataFrame(rows, "request_id bigint, endpoint string, session_key bigint, fetched_at timestamp, http_status int, body string")
-    assert [(r.session_key, r.lap_number) for r in responses.laps_from_responses(table).collect()] == [(7, 3)]
+    rows = [(i, "laps", 7, at, 200, f' [{{"session_key": "7", "lap_number": {i}}}]') for i in (4, 3)] + [(9, "laps", 7, at, 200, '{"detail": "none"}')]
+    spark.createDataFrame(rows, "request_id bigint, endpoint string, session_key bigint, fetched_at timestamp, http_status int, body string").write.parquet(f"{scratch}/raw")
+    spark.read.parquet(f"{scratch}/raw").write.mode("append").parquet(f"{scratch}/raw")
+    found = responses.laps_from_responses(spark.read.parquet(f"{scratch}/raw"))
+    assert [(r.session_key, r.lap_number) for r in found.collect()] == [(7, 4)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert not [line for line in plan if ("Aggregate" in line or "Sort " in line or "Window" in line) and "body" in line]
