@@ -37,11 +37,13 @@ class Phrases:
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window: int) -> None:
         self.terms: dict[bytes, int] = {}
-        self.windows: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
+        windows: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
         for item, text in items:
             terms = [self.terms.setdefault(w, len(self.terms)) for w in words_of(text)]
             for i in range(max(1, len(terms) - window + 1) if terms else 0):
-                self.windows[tuple(terms[i : i + window])].add(item)
+                windows[tuple(terms[i : i + window])].add(item)
+        self.windows = list(windows.items())
+        self.table = np.array([w + w[:1] * (window - len(w)) for w in windows], np.int32).reshape(-1, window)
 
 
 class Index:
@@ -97,7 +99,8 @@ def _search(texts: list[bytes | None], blocks: list[Phrases], within: int | None
     spans: dict[tuple[str | None, bool], list[tuple[int, int]]] = defaultdict(list)
     for phrases in blocks:
         index = Index(texts, phrases.terms)
-        for phrase, items in phrases.windows.items():
+        for i in np.flatnonzero((index.counts[phrases.table] > 0).all(axis=1)):  # the others lack a term here
+            phrase, items = phrases.windows[i]
             found = [(True, s, s + len(phrase)) for s in index.exact(phrase).tolist()]
             if within is not None:
                 found += [(False, s, s + 1) for s in index.close(phrase, within).tolist()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -45,31 +46,48 @@ GNU = {
 #: Wording of further notices.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("MIT", "Released under the MIT License"),
-    ("CC-BY-4.0", "licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
 ]
 
 
+#: Conditions of the Creative Commons licenses and how their names spell them out.
+CONDITIONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Versions of the Creative Commons licenses and what their names add.
+VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Links to the Creative Commons licenses, their full names and their short ones."""
+    return [
+        (f"CC-{short}-{version}", text)
+        for short, name in CONDITIONS.items() for version, scope in VERSIONS.items()
+        for text in (f"creativecommons.org/licenses/{short}/{version}", f"Creative Commons {name} {version} {scope}", f"Creative Commons {name} {version} License", f"licensed under CC {short} {version}")
+    ]
+
+
 def standard_templates() -> list[tuple[str, str]]:
     """License and wording of common notices, file headers, SPDX tags and whole license texts."""
     texts = [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    # The Affero license has the general license's wording under its own name, but for a preamble and a section.
+    affero = [("AGPL-3.0", re.sub("GNU General", "GNU Affero General", text, flags=re.IGNORECASE)) for license, text in texts if license == "GPL-3.0"]
+    texts += affero
     named = [(license, f"{phrase} {name}") for license, names in NAMES.items() for name in names for phrase in PHRASES]
     headers = [
         (license, f"redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, {either}version {version} of the License")
         for license, (name, version) in GNU.items() for either in ("either ", "")
     ]
-    tags = [(license, f"SPDX-License-Identifier: {license}") for license in sorted({x for x, _ in [*texts, *named, *headers, *NOTICES]})]
+    tags = [(license, f"SPDX-License-Identifier: {license}") for license in sorted({x for x, _ in [*texts, *named, *headers, *creative_commons(), *NOTICES]})]
     either = [(license, f"SPDX-License-Identifier: {pair}") for pair in ("MIT OR Apache-2.0", "Apache-2.0 OR MIT") for license in ("MIT", "Apache-2.0")]
-    return [*NOTICES, *named, *headers, *tags, *either, *texts]
+    return [*NOTICES, *creative_commons(), *named, *headers, *tags, *either, *texts]
 
 
 def shingles(text: Column) -> Column:

@@ -23,7 +23,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match never begins insi
 NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GROUPED = re.compile(r"(?:[0-9]{1,3}[\x20.-]?)?\([0-9]{1,5}\)[\x20.-]?[0-9](?:[\x20.-]?[0-9])+|[0-9](?:[\x20.-]?[0-9])+")
-SPELT_EMAIL = re.compile(r"\b[\w.-]{1,64} ?[(\[{ ]at[)\]} ] ?[\w-]{1,64} ?[(\[{ ]dot[)\]} ] ?[a-z]{2,10}\b", re.ASCII)
+SPELT_EMAIL = re.compile(r"\b[\w.-]{1,64} ?[(\[{ ]at[)\]} ] ?[\w-]{1,64} ?[(\[{ ]dot[)\]} ] ?[a-z]{2,10}\b", re.ASCII | re.IGNORECASE)
 DIGITS = re.compile(r"[0-9]+")
 
 #: Characters looked at on either side of an identifier for its context.
@@ -70,7 +70,7 @@ def occurrences(text: str | None) -> list[dict]:
         return []
     found, numbers = known_formats(text)
     taken = sorted(x[1:] for x in found)
-    possible = sorted({*numbers, *(m.span() for m in SPELT_EMAIL.finditer(text))} if "dot" in text else numbers)
+    possible = sorted({*numbers, *(m.span() for m in SPELT_EMAIL.finditer(text))} if "dot" in text.lower() else numbers)
     free, i, reached = [], 0, 0
     for start, end in possible:
         while i < len(taken) and taken[i][0] < end:

@@ -243,8 +243,8 @@ def test_licenses_are_found_whole(spark, docs, none):
 
 def test_possible_identifiers_are_taken_whole():
     # All identifiers are made up for this test.
-    for text in ["(212) 555-0143", "212.555.0143", "1 (212) 555-0143", "name{at}host{dot}com", "name (at) host (dot) com", "name at host dot com"]:
-        assert [(x["kind"], x["instance"]) for x in personal_data.occurrences(f"call {text} now")] == [(None, text)]
+    for text in ["(212) 555-0143", "212.555.0143", "1 (212) 555-0143", "name{at}host{dot}com", "name (at) host (dot) com", "name at host dot com", "NAME AT HOST DOT COM"]:
+        assert [(x["kind"], x["instance"]) for x in personal_data.occurrences(f"call {text} now")] == [(None, text.lower())]
 
 
 def test_found_identifiers_vouch_for_further_contexts(spark):
@@ -270,6 +270,13 @@ def test_each_license_text_and_header_is_told_from_the_others(spark):
         (9003, "// SPDX-License-Identifier: MIT", ["MIT"]), (9004, "some words " * 300 + mit + " more words" * 300, ["MIT"]),
         (9005, "This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
     ]
+    affero = next(text for name, text in known if name == "AGPL-3.0" and len(text) > 5000)
+    rows += [
+        (9100, "<a href='https://creativecommons.org/licenses/by-sa/4.0/'>", ["CC-BY-SA-4.0"]), (9101, "http://creativecommons.org/licenses/by/2.0/deed.en", ["CC-BY-2.0"]),
+        (9102, "Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"]), (9103, "creativecommons.org/licenses/by-nc-nd/3.0", ["CC-BY-NC-ND-3.0"]),
+        (9104, "under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        (9105, affero.replace("13. ", "13. Remote Network Interaction; ").replace("protect your rights", "defend them"), ["AGPL-3.0"]),
+    ]
     got = defaultdict(list)
     for x in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string, want array<string>"), templates).collect():
         got[x.id].append(x.license)
