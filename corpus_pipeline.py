@@ -49,8 +49,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), docs.columns)
-    return found.where(~decontamination.is_contaminated()).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.to_json(F.struct("doc_id", F.xxhash64("text").alias("digest")), {"ignoreNullFields": "false"}).alias("key"))
+    found = decontamination.find_passages(rows.select("key", "row.text"), spark.read.parquet(table_path(sf_dir, "benchmark")), ["key"])
+    # Stored first: Spark then knows its size and sends it to the documents where it is small.
+    dropped = keep(found.where(decontamination.is_contaminated()).select("row.key").distinct(), "contaminated")
+    return rows.join(dropped, "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ SLICE_BYTES = 16_000_000
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
+def keep(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Cuts the lineage: a lost executor costs its running tasks, never the steps
@@ -27,7 +27,7 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, 'corpus')}/{label}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -36,12 +36,12 @@ def ascii_lower(column: Column) -> Column:
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``SLICE_BYTES`` of text or one row."""
+def slices(batch: pa.RecordBatch, text: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds at most ``most`` bytes of text or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
-        if i > start and held + size > SLICE_BYTES:
+        if i > start and held + size > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size

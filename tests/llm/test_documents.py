@@ -321,3 +321,26 @@ def test_cascade_is_exact(spark):
     cascade = url_filter.build_cascade(listed, corpus)
     assert len(cascade.levels) > 1
     assert corpus.where(cascade.holds(F.col("key")) != F.col("key").endswith("7")).isEmpty()
+
+
+def test_stored_postings_answer_several_benchmarks(spark, docs, none):
+    index = decontamination.store_postings(docs, ["doc_id"])
+    words = ENGLISH.split()
+    items = spark.createDataFrame([(f"q{i}", " ".join(words[i : i + 15])) for i in range(0, 20, 3)] + [("g", GERMAN), ("g", GERMAN)], "item_id string, text string")
+
+    def answers(found):
+        return Counter((x.row.doc_id, x.n_words, x.n_hit, tuple(sorted((m["item"], m["start"], m["end"]) for m in x.matches))) for x in found.collect())
+
+    whole = answers(decontamination.look_up(index, items))
+    assert sum(n for key, n in whole.items() if key[2]) > 0
+    assert answers(decontamination.look_up(index, items, block_bytes=150)) == whole  # in many blocks
+    other = items.where("item_id = 'g'")
+    assert answers(decontamination.look_up(index, other)) == answers(decontamination.find_passages(docs, other, ["doc_id"]))
+    assert decontamination.look_up(decontamination.store_postings(none, ["doc_id"]), items, block_bytes=150).isEmpty()
+
+
+def test_repeated_words_are_matched_at_every_place(spark):
+    docs = spark.createDataFrame([(1, "la " * 3000), (2, "la " * 12), (3, "so " + "la " * 13 + "so")], "doc_id int, text string")
+    items = spark.createDataFrame([("song", "la " * 2000), ("short", "so la")], "item_id string, text string")
+    got = {x.row.doc_id: (x.n_hit, sorted(tuple(m)[:3] for m in x.matches)) for x in decontamination.find_passages(docs, items, ["doc_id"]).collect()}
+    assert got == {1: (3000, [("song", 0, 3000)]), 2: (0, []), 3: (14, [("short", 0, 2), ("song", 1, 14)])}
