@@ -25,6 +25,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GROUPED = re.compile(r"(?:[0-9]{1,3}[\x20.-]?)?\([0-9]{1,5}\)[\x20.-]?[0-9](?:[\x20.-]?[0-9])+|[0-9](?:[\x20.-]?[0-9])+")
 SPELT_EMAIL = re.compile(r"\b[\w.-]{1,64} ?[(\[{ ]at[)\]} ] ?[\w-]{1,64} ?[(\[{ ]dot[)\]} ] ?[a-z]{2,10}\b", re.ASCII | re.IGNORECASE)
 DIGITS = re.compile(r"[0-9]+")
+MARKED = re.compile(r"[0-9_@]\S*")  # from the first sign that sets an account name or code apart from a plain word
+CODE = re.compile(r"(?=.*[A-Za-z])\w[\w.@+-]{3,62}\w")
 
 #: Characters looked at on either side of an identifier for its context.
 NEAR = 60
@@ -64,6 +66,21 @@ def known_formats(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
     return found, numbers
 
 
+def codes(text: str) -> list[tuple[int, int]]:
+    """Places of account names and other codes: letters together with digits, ``_`` or ``@``."""
+    found, done = [], 0
+    for m in MARKED.finditer(text):
+        start = m.start()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
+        done = m.end()
+        word = text[start:done].rstrip(".,;:!?\"')]}>")
+        start, end = done - len(text[start:done].lstrip("\"'([{<@")), start + len(word)
+        if CODE.fullmatch(text, start, end):
+            found.append((start, end))
+    return found
+
+
 def occurrences(text: str | None) -> list[dict]:
     """Identifiers and possible identifiers (kind null) of one text, each with its contexts."""
     if not text:
@@ -71,8 +88,14 @@ def occurrences(text: str | None) -> list[dict]:
     found, numbers = known_formats(text)
     taken = sorted(x[1:] for x in found)
     possible = sorted({*numbers, *(m.span() for m in SPELT_EMAIL.finditer(text))} if "dot" in text.lower() else numbers)
+    at, single = 0, []
+    for start, end in codes(text):  # only where nothing else is possible
+        while at < len(possible) and possible[at][1] <= start:
+            at += 1
+        if at == len(possible) or possible[at][0] >= end:
+            single.append((start, end))
     free, i, reached = [], 0, 0
-    for start, end in possible:
+    for start, end in sorted([*possible, *single]):
         while i < len(taken) and taken[i][0] < end:
             reached = max(reached, taken[i][1])
             i += 1
@@ -98,8 +121,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``start`` and ``end`` in code points, sorted.  A context counts for a kind when it
     holds at least ``support`` different instances of the kind and these are at least
     ``confidence`` of all instances there; an instance without known format joins a
-    kind when its contexts together are that sure.  Instances found this way vouch for
-    further contexts, until a turn adds none.
+    kind when its contexts together are that sure.  Such instances are numbers, spelt-out
+    emails, and account names or codes that mix letters with digits, ``_`` or ``@``; plain
+    words never are.  Instances found this way vouch for further contexts, until a turn
+    adds none.
 
     A null or empty text has no spans.  Repeated rows are each answered and count
     once as instances.  An empty table gives an empty result.

@@ -247,6 +247,26 @@ def test_possible_identifiers_are_taken_whole():
         assert [(x["kind"], x["instance"]) for x in personal_data.occurrences(f"call {text} now")] == [(None, text.lower())]
 
 
+def test_account_names_and_codes_are_possible_identifiers():
+    # All identifiers are made up for this test.
+    def possible(text):
+        return [x["instance"] for x in personal_data.occurrences(text) if x["kind"] is None]
+
+    for code in ["jane_doe", "kx99-b7_2", "@racer", "user.77"]:
+        assert possible(f"write to ({code}), please") == [code.strip("@")]
+    assert possible("plain words, half-time a1 3.5 https://x.org/a_1 2021") == []
+    assert possible("mail a1@b.org or ab-5550143 or x_1") == ["5550143"]  # known formats and numbers come first
+    assert possible("x" * 300_000 + "1_" * 300_000) == []
+
+
+def test_contexts_reveal_account_names(spark):
+    # Made-up addresses; the account name stands where they do, the other code doesn't.
+    texts = [f"please write to user{i}@mail{i}.org today" for i in range(9)] + ["please write to jane_doe7 today", "please write to nobody today", "the old part_77 broke"]
+    got = {x.id: x for x in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert got[9].base == [] and [(x.kind, x.start, x.end) for x in got[9].spans] == [(0, 16, 25)]
+    assert got[10].spans == got[11].spans == []
+
+
 def test_found_identifiers_vouch_for_further_contexts(spark):
     # Made-up numbers: the first seven are valid cards, the others are known by their contexts alone.
     def card(n, valid):
