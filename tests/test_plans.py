@@ -53,6 +53,11 @@ def test_hot_groups_are_combined_before_the_shuffle(spark, sf001, name, partial)
     assert plan.index("Exchange") < plan.rindex(partial)
 
 
+def test_equal_driver_rows_are_hashed_to_one_before_the_sort(spark, sf001):
+    plan = _plan(jobs.dim_driver(spark, sf001))
+    assert plan.rindex("partial_min") < plan.rindex("HashAggregate(keys=")
+
+
 def test_semi_join_keys_are_reduced_before_the_join(spark, sf001):
     plan = _plan(jobs.laps_of_known_drivers(spark, sf001))
     assert "LeftSemi" in plan and "HashAggregate(keys=[driver_number" in plan
