Column profile: count values in short rows instead of rows as wide as the table

Symptom: load_landing_zone spills while it profiles the staged tables, once a task holds many different values.
Evidence: distinct counts over 16 columns kept every value in an entry with all 16 columns and counters. The lap profile took up to 268 MB a task over ten times the sf0.1 feeds. With a 2 GB heap, profiling laps and positions of 50 times sf0.1 spilled 1198 MB.
Fix: each value becomes a row of column number and text, and equal rows are counted once; the scans and the result stay as they were.
Effect: at 1 GB of input CPU 1405 -> 1208 s, shuffle 1.40 -> 1.58 GB, spill 0.70 -> 0.00 GB, read 7.32 -> 7.32 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 805 -> 503 MB; at 6 GB of input CPU 6450 -> 4995 s, shuffle 7.67 -> 8.82 GB, spill 6.20 -> 1.60 GB, read 44.15 -> 44.15 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 1254 -> 1062 s, shuffle 1.41 -> 1.58 GB, spill 0.70 -> 0.00 GB, read 7.33 -> 7.33 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from pitwall.functions.columns import null_tokens_to_null
 from pitwall.sources import versioned
@@ -164,13 +164,38 @@ def load_landing_zone(spark: SparkSession, root: str, staged_root: str, schemas:
     return loaded
 
 
+def _exact_text(name: str, kind: DataType) -> Column:
+    """A column's values as texts that are equal only for equal values.
+
+    -0 is written as 0, and an instant as microseconds, since a local time can come twice.
+    """
+    value = F.col(name)
+    if isinstance(kind, (DoubleType, FloatType)):
+        value = value + F.lit(0.0)
+    elif isinstance(kind, TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string")
+
+
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, filled values and distinct values of every column of some tables."""
+    """Rows, filled values and distinct values of every column of some tables.
+
+    Every value becomes a short row of its own before values are counted: distinct counts
+    over the table's own rows would keep one entry as wide as the table for each value.
+    Columns may have any type that CSV can hold.
+    """
     parts = []
     for name, table in tables.items():
-        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
-            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(f"c{i}")
-            for i, c in enumerate(table.columns)
+        texts = table.select(*[_exact_text(f.name, f.dataType).alias(str(i)) for i, f in enumerate(table.schema.fields)])
+        values = texts.unpivot([], texts.columns, "place", "value").groupBy("place", "value").agg(F.count(F.lit(1)).alias("repeats"))
+
+        def rows(which: Column) -> Column:
+            return F.coalesce(F.sum(F.when(which, F.col("repeats"))), F.lit(0))
+
+        filled = [(F.col("place") == str(i)) & F.col("value").isNotNull() for i in range(len(table.columns))]
+        counts = values.agg(rows(F.col("place") == "0").alias("row_count"), *[
+            F.struct(F.lit(c).alias("column_name"), rows(is_filled).alias("filled"), F.count_if(is_filled).alias("distinct_values")).alias(f"c{i}")
+            for i, (c, is_filled) in enumerate(zip(table.columns, filled, strict=True))
         ])
         columns = F.explode(F.array(*[f"c{i}" for i in range(len(table.columns))])).alias("column")
         parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", columns).select(

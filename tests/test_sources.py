@@ -208,3 +208,23 @@ def test_latest_response_is_chosen_without_sorting_bodies(spark, scratch):
     assert [(r.session_key, r.lap_number) for r in found.collect()] == [(7, 4)]
     plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
     assert not [line for line in plan if ("Aggregate" in line or "Sort " in line or "Window" in line) and "body" in line]
+
+
+def test_columns_are_profiled_by_short_entries(spark):
+    schema = "n int, x double, t string, at timestamp, d decimal(5,2), b boolean"
+    # In Berlin these two instants have the same local time.
+    twice = [dt.datetime(2025, 10, 26, hour, 30, tzinfo=dt.timezone.utc) for hour in (0, 1)]
+    rows = [(1, 0.0, "a", twice[0], None, True), (1, -0.0, "a ", twice[1], None, False), (None, float("nan"), "", None, None, True),
+            (2, float("nan"), None, None, None, None), (2, float("nan"), None, None, None, None)]
+    tables = {"full": spark.createDataFrame(rows, schema), "empty": spark.createDataFrame([], schema)}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = landing.profile_columns(tables)
+        counts = {(r.table_name, r.column_name): tuple(r)[2:] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert counts == {("full", "n"): (5, 4, 2), ("full", "x"): (5, 5, 2), ("full", "t"): (5, 3, 3), ("full", "at"): (5, 2, 2),
+                      ("full", "d"): (5, 0, 0), ("full", "b"): (5, 3, 2)} | {("empty", c): (0, 0, 0) for c in tables["empty"].columns}
+    grouped = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Aggregate(keys=[" in line and "keys=[]" not in line]
+    assert grouped and all(line.split("keys=[")[1].split("]")[0].count("#") == 2 for line in grouped)
